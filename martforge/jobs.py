@@ -12,10 +12,12 @@ summary read back from what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martforge.plans import reports, star
-from martforge.session import use_utc
-from martforge.sources.collections import read_raw
+from martforge.plans import quality, reports, snowflake, star, warehouse
+from martforge.session import run_folder, use_utc
+from martforge.sources.collections import read_raw, read_updates
+from martforge.sources.store import TableStore
 
 
 def _star(spark: SparkSession, raw_dir: str) -> star.Star:
@@ -96,3 +98,216 @@ def star_fact_items(spark: SparkSession, raw_dir: str) -> DataFrame:
 def star_dim_date(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Gap-free calendar over every sales-fact row."""
     return star.star_dim_date(_raw(spark, raw_dir).carts)
+
+
+# ---------------------------------------------------------------- data quality
+
+
+
+def raw_key_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Null or repeated document ids in the three raw collections."""
+    return quality.raw_key_violations(_raw(spark, raw_dir))
+
+
+def raw_reference_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cart references to users or products that no raw document has."""
+    return quality.raw_reference_violations(_raw(spark, raw_dir))
+
+
+def raw_required_field_violations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cart documents missing the id, user or sale time."""
+    return quality.raw_required_field_violations(_raw(spark, raw_dir).carts)
+
+
+def invalid_date_count(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cart first copies whose sale time does not parse."""
+    return quality.invalid_date_count(_raw(spark, raw_dir).carts)
+
+
+def cart_total_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Carts whose header totals disagree with the sums of their lines."""
+    return quality.cart_total_reconciliation(_raw(spark, raw_dir).carts)
+
+
+def duplicate_cart_versions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cart ids delivered in more than one differing version, over both deliveries."""
+    raw = _raw(spark, raw_dir)
+    return quality.duplicate_cart_versions(raw.carts.unionByName(read_updates(spark, raw_dir).carts))
+
+
+def brand_variants(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Raw brand spellings and the brand each warehouse model stores."""
+    return quality.brand_variants(_raw(spark, raw_dir).products)
+
+
+def user_measure_coercion(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How the numeric-looking text columns of user documents convert."""
+    return quality.user_measure_coercion(_raw(spark, raw_dir).users)
+
+
+def orphan_facts_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Fact rows the star load drops for a missing user, sale or product."""
+    return quality.orphan_facts_report(_raw(spark, raw_dir))
+
+
+def raw_collection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Documents per raw collection, read with the declared schemas."""
+    return quality.raw_collection_counts(_raw(spark, raw_dir))
+
+
+def quarantine_bad_carts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Split cart documents into a clean table and a quarantine table with reasons.
+
+    Both tables are published together under the shared folder; the quarantine
+    table is returned as read back.
+    """
+    raw = _raw(spark, raw_dir)
+    marked = quality.cart_validation(raw.carts, raw.users)
+    store = TableStore(spark, run_folder(spark, "quarantine"))
+    store.replace(
+        {
+            "clean_carts": marked.where(F.col("reason").isNull()).drop("reason"),
+            "quarantined_carts": marked.where(F.col("reason").isNotNull()),
+        }
+    )
+    return store.read("quarantined_carts").select("_id", "id", "reason")
+
+
+# ---------------------------------------------------------------- snowflake
+
+
+def _snow(spark: SparkSession, raw_dir: str) -> snowflake.Snowflake:
+    return snowflake.build_snowflake(_raw(spark, raw_dir))
+
+
+def snow_dim_locations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake location dimension."""
+    return snowflake.snow_dim_locations(_raw(spark, raw_dir).users)
+
+
+def snow_dim_company(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake company dimension."""
+    return snowflake.snow_dim_company(_raw(spark, raw_dir).users)
+
+
+def snow_dim_finance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake finance table."""
+    return snowflake.snow_dim_finance(_raw(spark, raw_dir).users)
+
+
+def snow_dim_users(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake user dimension with location and company keys."""
+    return snowflake.snow_dim_users(_raw(spark, raw_dir).users)
+
+
+def snow_dim_brands(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake brand dimension."""
+    return snowflake.snow_dim_brands(_raw(spark, raw_dir).products)
+
+
+def snow_dim_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake product table with brand ids."""
+    return snowflake.snow_dim_products(_raw(spark, raw_dir).products)
+
+
+def snow_fact_sales(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake sales fact: every cart header."""
+    return snowflake.snow_fact_sales(_raw(spark, raw_dir).carts)
+
+
+def snow_fact_items(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake item fact: every cart line."""
+    return snowflake.snow_fact_items(_raw(spark, raw_dir).carts)
+
+
+def users_with_location(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Snowflake users with their location."""
+    return snowflake.users_with_location(_snow(spark, raw_dir))
+
+
+def revenue_by_brand(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Line revenue per brand over the snowflake."""
+    return snowflake.revenue_by_brand(_snow(spark, raw_dir))
+
+
+def snowflake_rebuild(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild the eight snowflake tables; publish them only if all 13 key checks pass.
+
+    Returns the check counts. The tables are built and checked first and
+    replaced together last, so failing input leaves the previous tables intact.
+    """
+    s = _snow(spark, raw_dir)
+    checks = snowflake.snowflake_checks(s)
+    rows = checks.collect()
+    if all(r["violations"] == 0 for r in rows):
+        TableStore(spark, root or run_folder(spark, "snowflake")).replace(s.tables())
+    return spark.createDataFrame(rows, checks.schema)
+
+
+# ---------------------------------------------------------------- star loads
+
+
+def _fresh_store(spark: SparkSession, purpose: str) -> tuple[TableStore, str]:
+    root = run_folder(spark, purpose)
+    return TableStore(spark, f"{root}/warehouse"), f"{root}/scratch"
+
+
+def _load(spark: SparkSession, raw_dir: str, purpose: str):
+    store, scratch = _fresh_store(spark, purpose)
+    result = warehouse.load_star(spark, store, _raw(spark, raw_dir), f"{scratch}/1")
+    return store, scratch, result
+
+
+def star_warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Full star load into an empty warehouse: rows offered, inserted and stored per table."""
+    _, _, result = _load(spark, raw_dir, "star-load")
+    return warehouse.load_summary(spark, result)
+
+
+def star_load_metrics(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Run metrics of one star load: documents extracted, invalid dates, offered, inserted."""
+    _, _, result = _load(spark, raw_dir, "star-metrics")
+    return warehouse.load_metrics(spark, result)
+
+
+def star_constraint_check(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Keys, required columns and references of a freshly loaded star warehouse."""
+    store, _, _ = _load(spark, raw_dir, "star-check")
+    return warehouse.constraint_check(store)
+
+
+def warehouse_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Loaded star tables with their row counts and column names."""
+    store, _, _ = _load(spark, raw_dir, "star-profile")
+    return warehouse.warehouse_profile(store)
+
+
+def star_incremental_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the base delivery, then base plus updates; report what the second run inserted."""
+    store, scratch, _ = _load(spark, raw_dir, "star-incremental")
+    both = _raw(spark, raw_dir).union(read_updates(spark, raw_dir))
+    second = warehouse.load_star(spark, store, both, f"{scratch}/2")
+    rows = [(s.name, second.inserted[s.name], second.stored[s.name]) for s in warehouse.STAR_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_inserted bigint, rows_stored bigint")
+
+
+def star_load_restart(spark: SparkSession, raw_dir: str, stop_after: int = 2) -> DataFrame:
+    """Stop a star load after ``stop_after`` committed tables, rerun it, report rows stored."""
+    store, scratch = _fresh_store(spark, "star-restart")
+    raw = _raw(spark, raw_dir)
+    try:
+        warehouse.load_star(spark, store, raw, f"{scratch}/1", stop_after=stop_after)
+    except warehouse.LoadInterrupted:
+        pass
+    result = warehouse.load_star(spark, store, raw, f"{scratch}/2")
+    rows = [(s.name, result.stored[s.name]) for s in warehouse.STAR_TABLES]
+    return spark.createDataFrame(rows, "table_name string, rows_stored bigint")
+
+
+def star_upsert_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the base delivery, then let the update delivery replace rows by key."""
+    store, _, _ = _load(spark, raw_dir, "star-upsert")
+    raw = _raw(spark, raw_dir)
+    updates = read_updates(spark, raw_dir)
+    incoming = warehouse.upsert_incoming(store, raw, updates)
+    return warehouse.upsert_star(spark, store, incoming)

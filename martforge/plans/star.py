@@ -206,7 +206,9 @@ def build_star(raw: RawCollections) -> Star:
     first = first_carts(raw.carts)
     valid = first.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
     dim_date = calendar(sales_rows(first))
-    kept = keep_known(valid, users, "userId", "user_id")
+    # Dimension keys are exactly the non-null raw ids, so the semi joins read
+    # only the id column of the raw collections.
+    kept = keep_known(valid, raw.users, "userId", "id")
     sales = sales_rows(kept)
-    items = keep_known(item_rows(kept), products, "product_id")
+    items = keep_known(item_rows(kept), raw.products, "product_id", "id")
     return Star(dim_date, users, products, sales, items)
