@@ -14,10 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martforge.plans import quality, reports, snowflake, star, warehouse
+from martforge.functions import date_key, parse_transaction_ts
+from martforge.plans import baskets, learning, quality, reports, snowflake, star, warehouse
 from martforge.session import run_folder, use_utc
 from martforge.sources.collections import read_raw, read_updates
 from martforge.sources.store import TableStore
+from martforge.streaming import documents as streams
 
 
 def _star(spark: SparkSession, raw_dir: str) -> star.Star:
@@ -311,3 +313,112 @@ def star_upsert_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     updates = read_updates(spark, raw_dir)
     incoming = warehouse.upsert_incoming(store, raw, updates)
     return warehouse.upsert_star(spark, store, incoming)
+
+
+# ---------------------------------------------------------------- dates and content rules
+
+
+def parse_transaction_dates(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every cart document's sale-time text parsed to a UTC timestamp and a day key."""
+    carts = _raw(spark, raw_dir).carts
+    ts = parse_transaction_ts("transaction_date")
+    return carts.select(
+        "_id", "id", F.col("transaction_date").alias("raw"), ts.alias("transaction_ts")
+    ).withColumn("date_id", date_key("transaction_ts"))
+
+
+def star_fact_items_content_dedup(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item fact under the loader's content deduplication rule."""
+    return star.items_content_dedup(star.star_fact_items(_raw(spark, raw_dir).carts))
+
+
+# ---------------------------------------------------------------- baskets and models
+
+
+def product_pair_cooccurrence(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Product pairs bought together in at least two sales, with lift."""
+    return baskets.product_pair_cooccurrence(_star(spark, raw_dir))
+
+
+def basket_association_rules(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Association rules between products of one sale (FP-growth)."""
+    return baskets.basket_association_rules(_star(spark, raw_dir))
+
+
+def category_classifier(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out products with their true and predicted category."""
+    return learning.category_classifier(star.star_dim_products(_raw(spark, raw_dir).products))
+
+
+def review_rating_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out reviews with their true and predicted rating."""
+    return learning.review_rating_model(star.star_dim_products(_raw(spark, raw_dir).products))
+
+
+def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Top products per buyer from implicit ALS."""
+    return learning.product_recommendations(_star(spark, raw_dir))
+
+
+def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Buyer segments from recency, frequency and spend."""
+    return learning.customer_segments(_star(spark, raw_dir))
+
+
+def daily_revenue_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue forecast for the weeks after the last sale day."""
+    return learning.daily_revenue_forecast(_star(spark, raw_dir))
+
+
+def user_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Users linked by a shared e-mail, phone or card number."""
+    return learning.user_identity_clusters(star.star_dim_users(_raw(spark, raw_dir).users))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(raw_dir: str, *names: str) -> list[str]:
+    # A one-alternative glob matches the delivery whether it is a file or a folder
+    # of files (a plain file path is not accepted by the file stream source).
+    return [f"{raw_dir.rstrip('/')}/{{{n}.parquet}}" for n in names]
+
+
+def stream_cart_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Sales fact kept current from a stream of both cart deliveries."""
+    use_utc(spark)
+    root = run_folder(spark, "stream-carts")
+    streams.run_cart_facts(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    return streams.cart_facts(spark, root)
+
+
+def stream_revenue_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily sales and revenue maintained over the cart stream, late documents included."""
+    use_utc(spark)
+    root = run_folder(spark, "stream-daily")
+    streams.run_cart_facts(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    return streams.daily_revenue(spark, root)
+
+
+def stream_invalid_dates_monitor(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Documents and unparseable sale times per hour of arrival."""
+    use_utc(spark)
+    root = run_folder(spark, "stream-dates")
+    streams.run_invalid_dates_monitor(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    return streams.invalid_dates_by_hour(spark, root)
+
+
+def stream_late_carts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Cart documents inserted more than a day after their sale time."""
+    use_utc(spark)
+    root = run_folder(spark, "stream-late")
+    streams.run_late_carts(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    return streams.late_carts(spark, root)
+
+
+def stream_user_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Latest typed profile per user id over the stream of both user deliveries."""
+    use_utc(spark)
+    root = run_folder(spark, "stream-users")
+    streams.run_user_latest(spark, _stream_paths(raw_dir, "raw_users", "user_updates"), root)
+    return streams.user_latest(spark, root)

@@ -27,7 +27,7 @@ from martforge.functions import (
     plain_decimal,
     round_to_cents,
 )
-from martforge.operators.dedup import first_copy
+from martforge.operators.dedup import dedup_by_content, first_copy
 from martforge.operators.flatten import flatten
 from martforge.operators.relational import keep_known
 from martforge.schemas import DIM_DATE, DIM_PRODUCTS, DIM_USERS, FACT_SALES, FACT_SALES_ITEMS, TableSpec
@@ -144,6 +144,19 @@ def star_fact_items(carts: DataFrame) -> DataFrame:
     return item_rows(first_carts(carts))
 
 
+ITEM_CONTENT = ("quantity", "price", "total", "discountpercentage", "discountedtotal")
+
+
+def items_content_dedup(items: DataFrame) -> DataFrame:
+    """Keep the first item (by sale, then product) among items equal in every content column.
+
+    This is the loader's content rule: rows of different carts or products that
+    carry the same quantity, price, discount and totals collapse to one, which
+    understates revenue. Nulls compare equal.
+    """
+    return dedup_by_content(items, ITEM_CONTENT, [F.col("sale_id").asc(), F.col("product_id").asc()])
+
+
 def calendar(sales: DataFrame) -> DataFrame:
     """Gap-free calendar from the first to the last sale day; empty without sales.
 
