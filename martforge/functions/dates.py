@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 EPOCH_LOW = 0
 EPOCH_HIGH = 4102444800
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 _NUMBER_RE = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # yyyy-MM-dd, optional [T or space]H:mm[:ss[.fraction]], optional Z or +HH:MM / -HH:MM
@@ -67,7 +68,7 @@ def _epoch_seconds(text: Column) -> Column:
     num = text.try_cast("decimal(38,6)")
     micros = (num * F.lit(1_000_000)).cast("long")
     in_range = (num > F.lit(EPOCH_LOW)) & (num < F.lit(EPOCH_HIGH))
-    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, _EPOCH_NTZ))
+    return F.when(in_range, F.timestamp_add("MICROSECOND", micros, _epoch_ntz()))
 
 
 def _iso_parts(p: Column) -> Column:

@@ -422,3 +422,29 @@ def stream_user_latest(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = run_folder(spark, "stream-users")
     streams.run_user_latest(spark, _stream_paths(raw_dir, "raw_users", "user_updates"), root)
     return streams.user_latest(spark, root)
+
+
+# ---------------------------------------------------------------- relational publish
+
+
+def staged_warehouse_publish(spark: SparkSession, raw_dir: str, url: str | None = None) -> DataFrame:
+    """Publish the offered star tables to a relational database through staging tables.
+
+    ``url`` is any JDBC URL whose driver is on the classpath. Without one, an
+    embedded Derby database is created in the run folder; it is only visible
+    to this process, which suits local runs and tests.
+    """
+    from martforge.sources.jdbc import JdbcPublisher
+
+    if url is None:
+        folder = run_folder(spark, "publish")
+        local = folder[len("file:"):] if folder.startswith("file:") else folder
+        url = f"jdbc:derby:{local}/warehouse_db;create=true"
+    publisher = JdbcPublisher(spark, url)
+    built = _star(spark, raw_dir)
+    rows = []
+    for spec in warehouse.STAR_TABLES:
+        df = star.conform(built.tables()[spec.name], spec)
+        added = publisher.publish(df, spec)
+        rows.append((spec.name, added, publisher.count(spec.name)))
+    return spark.createDataFrame(rows, "table_name string, rows_published bigint, rows_in_target bigint")

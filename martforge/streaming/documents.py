@@ -25,7 +25,8 @@ from martforge.functions import parse_transaction_ts
 from martforge.plans.star import sales_rows, user_rows
 from martforge.schemas import raw_schema
 
-_EPOCH_NTZ = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+def _epoch_ntz() -> Column:
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructType, max_files: int = 1) -> DataFrame:
@@ -42,7 +43,7 @@ def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructT
 def ingest_ts(id_col: str = "_id") -> Column:
     """Insert time encoded in the first 8 hex digits of a document id, as UTC timestamp_ntz."""
     seconds = F.conv(F.substring(F.col(id_col), 1, 8), 16, 10).cast("long")
-    return F.timestamp_add("SECOND", seconds, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
 def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
