@@ -252,3 +252,55 @@ def raw_collection_counts(raw: RawCollections) -> DataFrame:
         one = df.agg(F.count(F.lit(1)).alias("documents")).select(F.lit(name).alias("collection"), "documents")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+RAW_KEY_VIOLATIONS_SQL = """
+SELECT collection, id, CASE WHEN id IS NULL THEN 'null' ELSE 'repeated' END AS kind, documents FROM (
+  SELECT 'users' AS collection, id, count(*) AS documents FROM raw_users GROUP BY id
+  UNION ALL SELECT 'products', id, count(*) FROM raw_products GROUP BY id
+  UNION ALL SELECT 'carts', id, count(*) FROM raw_carts GROUP BY id
+) WHERE id IS NULL OR documents > 1
+"""
+
+RAW_REFERENCE_VIOLATIONS_SQL = """
+SELECT 'userId' AS field, "userId" AS missing_id, count(*) AS "references" FROM raw_carts
+WHERE "userId" IS NOT NULL AND "userId" NOT IN (SELECT id FROM raw_users WHERE id IS NOT NULL) GROUP BY 2
+UNION ALL
+SELECT 'products.id', pid, count(*) FROM (SELECT unnest(products).id AS pid FROM raw_carts)
+WHERE pid IS NOT NULL AND pid NOT IN (SELECT id FROM raw_products WHERE id IS NOT NULL) GROUP BY 2
+"""
+
+RAW_REQUIRED_FIELD_VIOLATIONS_SQL = r"""
+SELECT _id, id, missing FROM (
+  SELECT _id, id, concat_ws(',',
+    CASE WHEN id IS NULL THEN 'id' END,
+    CASE WHEN "userId" IS NULL THEN 'userId' END,
+    CASE WHEN transaction_date IS NULL OR regexp_full_match(transaction_date,
+      '[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]*')
+      THEN 'transaction_date' END) AS missing
+  FROM raw_carts
+) WHERE missing <> ''
+"""
+
+RAW_COLLECTION_COUNTS_SQL = """
+SELECT 'users' AS collection, count(*) AS documents FROM raw_users
+UNION ALL SELECT 'products', count(*) FROM raw_products
+UNION ALL SELECT 'carts', count(*) FROM raw_carts
+"""
+
+BRAND_VARIANTS_SQL = r"""
+SELECT brand, coalesce(nullif(brand, ''), 'Nao Informado') AS star_brand,
+  coalesce(nullif(regexp_replace(coalesce(brand, ''),
+    '^[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+|[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]+$',
+    '', 'g'), ''), 'Não Informado') AS snow_brand,
+  count(*) AS documents
+FROM raw_products GROUP BY brand
+"""
+
+INVALID_DATE_COUNT_SELECT = """
+SELECT count(*) AS carts, count(*) FILTER (WHERE ts IS NULL) AS invalid_dates,
+  count(*) FILTER (WHERE transaction_date IS NULL) AS already_null
+FROM carts_first
+"""

@@ -481,3 +481,162 @@ def profile_sales(star: Star) -> DataFrame:
 def profile_items(star: Star) -> DataFrame:
     """Units sold in the item fact (0 when there are no items)."""
     return star.fact_sales_items.agg(F.coalesce(F.sum("quantity"), F.lit(0)).cast("long").alias("units"))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# Each report as DuckDB SQL over the star warehouse CTEs (see
+# ``star.with_star_sql``), used to test the Spark plans above.
+
+REVENUE_DAILY_SQL = """
+SELECT CAST(transaction_date AS DATE) AS full_date, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_MONTHLY_SQL = """
+SELECT strftime(transaction_date, '%Y-%m') AS year_month, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_BY_STATE_SQL = """
+SELECT u.address_state, CAST(sum(s.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales s JOIN dim_users u USING (user_id)
+GROUP BY 1 ORDER BY revenue DESC NULLS FIRST, address_state
+"""
+
+TITLE_REVENUE_SQL = """
+SELECT p.title, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales_items i JOIN dim_products p USING (product_id) GROUP BY 1
+"""
+
+TOP_PRODUCTS_SQL = f"""
+SELECT * FROM ({TITLE_REVENUE_SQL}) ORDER BY revenue DESC NULLS FIRST, title LIMIT 10
+"""
+
+PARETO_CUTOFF_SQL = f"""
+SELECT title, revenue,
+  CASE WHEN tot <> 0 THEN round(100.0 * CAST(a AS DOUBLE) / CAST(tot AS DOUBLE), 2) END AS cumulative_pct,
+  CASE WHEN tot IS NULL THEN NULL ELSE coalesce(a * 100 <= tot * 80, false) END AS within_cutoff
+FROM (
+  SELECT title, revenue,
+    sum(revenue) OVER (ORDER BY revenue DESC RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS a,
+    sum(revenue) OVER () AS tot
+  FROM ({TITLE_REVENUE_SQL})
+)
+"""
+
+PARETO_PRODUCTS_SQL = f"""
+SELECT title, revenue, cumulative_pct FROM ({PARETO_CUTOFF_SQL})
+WHERE revenue IS NOT NULL ORDER BY revenue DESC, title LIMIT 20
+"""
+
+REVENUE_BY_CATEGORY_SQL = """
+SELECT p.category, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales_items i JOIN dim_products p USING (product_id)
+GROUP BY 1 ORDER BY revenue DESC NULLS FIRST, category
+"""
+
+CATEGORY_SHARES_SQL = """
+SELECT category, count(*) AS products, 100.0 * count(*) / sum(count(*)) OVER () AS pct
+FROM dim_products WHERE category IS NOT NULL GROUP BY 1 ORDER BY pct DESC, category
+"""
+
+PROFILE_PRODUCTS_SQL = """
+SELECT count(DISTINCT category) AS categories, CAST(avg(price) AS DOUBLE) AS avg_price FROM dim_products
+"""
+
+PROFILE_SALES_SQL = """
+SELECT CAST(sum(total) AS DECIMAL(25, 2)) AS gross_revenue, CAST(avg(total) AS DOUBLE) AS avg_ticket FROM fact_sales
+"""
+
+PROFILE_ITEMS_SQL = """
+SELECT CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units FROM fact_sales_items
+"""
+
+PROFILE_USERS_SQL = """
+SELECT gender, 100.0 * count(*) / sum(count(*)) OVER () AS pct,
+  (SELECT CAST(avg(age) AS DOUBLE) FROM dim_users) AS overall_avg_age
+FROM dim_users WHERE gender IS NOT NULL GROUP BY 1 ORDER BY pct DESC, gender
+"""
+
+CUSTOMER_SPEND_SUMMARY_SQL = """
+SELECT user_id, count(*) AS orders, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue,
+  CAST(sum(total) AS DECIMAL(25, 2)) AS gross, min(transaction_date) AS first_sale,
+  max(transaction_date) AS last_sale, CAST(avg(discountedtotal) AS DOUBLE) AS avg_ticket
+FROM fact_sales GROUP BY 1
+"""
+
+BASKET_SIZE_DISTRIBUTION_SQL = """
+SELECT CAST(coalesce(n, 0) AS BIGINT) AS products, count(*) AS sales,
+  CAST(sum(s.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales s LEFT JOIN (SELECT sale_id, count(*) AS n FROM fact_sales_items GROUP BY 1) c USING (sale_id)
+GROUP BY 1 ORDER BY 1
+"""
+
+WEEKEND_VS_WEEKDAY_REVENUE_SQL = """
+SELECT strftime(transaction_date, '%A') AS day_of_week, isodow(transaction_date) >= 6 AS is_weekend,
+  count(*) AS sales, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales GROUP BY 1, 2
+"""
+
+REVENUE_BY_STATE_MONTH_SQL = """
+SELECT u.address_state, strftime(s.transaction_date, '%Y-%m') AS year_month,
+  CAST(sum(s.discountedtotal) AS DECIMAL(25, 2)) AS revenue, count(*) AS sales
+FROM fact_sales s JOIN dim_users u USING (user_id) GROUP BY 1, 2
+"""
+
+COMPANY_DEPARTMENT_REVENUE_SQL = """
+SELECT u.company_department, count(DISTINCT s.user_id) AS buyers,
+  CAST(sum(s.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales s JOIN dim_users u USING (user_id) GROUP BY 1
+"""
+
+REVENUE_BY_AGE_BAND_GENDER_SQL = """
+SELECT CASE WHEN u.age IS NULL THEN 'unknown'
+    ELSE CAST(10 * (u.age // 10) AS VARCHAR) || '-' || CAST(10 * (u.age // 10) + 9 AS VARCHAR) END AS age_band,
+  u.gender, count(DISTINCT s.user_id) AS buyers, CAST(sum(s.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales s JOIN dim_users u USING (user_id) GROUP BY 1, 2
+"""
+
+DISCOUNT_DEPTH_BY_CATEGORY_SQL = """
+SELECT p.category, CAST(sum(i.total) AS DECIMAL(25, 2)) AS gross, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS net,
+  CASE WHEN sum(i.total) <> 0 THEN 1.0 - CAST(sum(i.discountedtotal) AS DOUBLE) / CAST(sum(i.total) AS DOUBLE) END
+    AS discount_share,
+  CAST(sum(i.quantity) AS BIGINT) AS units
+FROM fact_sales_items i JOIN dim_products p USING (product_id) GROUP BY 1
+"""
+
+CUMULATIVE_DAILY_REVENUE_SQL = f"""
+SELECT full_date, revenue,
+  CAST(sum(coalesce(revenue, 0)) OVER (ORDER BY full_date) AS DECIMAL(25, 2)) AS cumulative_revenue
+FROM ({REVENUE_DAILY_SQL}) ORDER BY full_date
+"""
+
+MONTH_OVER_MONTH_GROWTH_SQL = """
+SELECT strftime(m.month, '%Y-%m') AS year_month, m.revenue, p.revenue AS prev_revenue,
+  CASE WHEN p.revenue <> 0 THEN
+    round(100.0 * CAST(m.revenue - p.revenue AS DOUBLE) / CAST(p.revenue AS DOUBLE), 2) END AS growth_pct
+FROM (SELECT date_trunc('month', transaction_date) AS month, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+      FROM fact_sales GROUP BY 1) m
+LEFT JOIN (SELECT date_trunc('month', transaction_date) AS month, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+      FROM fact_sales GROUP BY 1) p ON p.month = m.month - INTERVAL 1 MONTH
+ORDER BY 1
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = """
+SELECT category, title, CAST(rank AS INTEGER) AS rank, revenue FROM (
+  SELECT p.category, p.title, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS revenue,
+    row_number() OVER (PARTITION BY p.category ORDER BY sum(i.discountedtotal) DESC NULLS LAST, p.title) AS rank
+  FROM fact_sales_items i JOIN dim_products p USING (product_id) GROUP BY 1, 2
+) WHERE rank <= 5
+"""
+
+BRAND_CATEGORY_SHARE_SQL = """
+SELECT category, brand, revenue,
+  CASE WHEN sum(revenue) OVER (PARTITION BY category) <> 0
+    THEN 100.0 * CAST(revenue AS DOUBLE) / CAST(sum(revenue) OVER (PARTITION BY category) AS DOUBLE) END AS pct
+FROM (
+  SELECT p.category, p.brand, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS revenue
+  FROM fact_sales_items i JOIN dim_products p USING (product_id) GROUP BY 1, 2
+)
+"""

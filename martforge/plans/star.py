@@ -225,3 +225,124 @@ def build_star(raw: RawCollections) -> Star:
     sales = sales_rows(kept)
     items = keep_known(item_rows(kept), raw.products, "product_id", "id")
     return Star(dim_date, users, products, sales, items)
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# The star warehouse written as DuckDB common table expressions over the raw
+# tables (raw_users, raw_products, raw_carts), for testing the Spark plans
+# against an independent engine. Only the dimension columns the reports use
+# are built. Money is rounded from the double's shortest text, like Spark's
+# cast; item means use integer cents so the half-up rounding is exact.
+
+_SQL_WS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_SQL_ISO = (
+    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})(?:[T ]([0-9]{1,2}):([0-9]{2})(?::([0-9]{2})(?:\.([0-9]+))?)?)?"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+)
+_SQL_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})(?: ([0-9]{1,2}):([0-9]{2})(?::([0-9]{2}))?)?$"
+_SQL_NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+
+
+def _sql_ts(y: str, mo: str, d: str, h: str, mi: str, s: str) -> str:
+    def n(x: str) -> str:
+        return f"coalesce(CAST(nullif({x}, '') AS BIGINT), 0)"
+
+    return f"try(make_timestamp(CAST({y} AS BIGINT), CAST({mo} AS BIGINT), CAST({d} AS BIGINT), {n(h)}, {n(mi)}, {n(s)}))"
+
+
+STAR_WAREHOUSE_CTES = f"""
+carts_text AS (
+  SELECT *, regexp_replace(transaction_date, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g') AS t FROM raw_carts
+),
+carts_parts AS (
+  SELECT *,
+    regexp_extract(t, '{_SQL_ISO}', ['y', 'mo', 'd', 'h', 'mi', 's', 'f', 'z']) AS iso,
+    regexp_extract(t, '{_SQL_SLASH}', ['a', 'b', 'y', 'h', 'mi', 's']) AS sl,
+    TRY_CAST(t AS DECIMAL(38, 6)) AS num
+  FROM carts_text
+),
+carts_parsed AS (
+  SELECT * EXCLUDE (t, iso, sl, num),
+    CASE
+      WHEN regexp_full_match(t, '{_SQL_NUM}') THEN
+        CASE WHEN num > 0 AND num < 4102444800 THEN make_timestamp(CAST(num * 1000000 AS BIGINT)) END
+      WHEN regexp_matches(t, '^[0-9]{{4}}-') THEN
+        CASE
+          WHEN NOT regexp_full_match(t, '{_SQL_ISO}') THEN NULL
+          WHEN iso.z IN ('', 'Z') THEN {_sql_ts("iso.y", "iso.mo", "iso.d", "iso.h", "iso.mi", "iso.s")}
+            + to_microseconds(coalesce(CAST(nullif(rpad(left(iso.f, 6), 6, '0'), '') AS BIGINT), 0))
+          WHEN CAST(substr(iso.z, 2, 2) AS INT) <= 23 AND CAST(substr(iso.z, 5, 2) AS INT) <= 59 THEN
+            {_sql_ts("iso.y", "iso.mo", "iso.d", "iso.h", "iso.mi", "iso.s")}
+            + to_microseconds(coalesce(CAST(nullif(rpad(left(iso.f, 6), 6, '0'), '') AS BIGINT), 0))
+            - to_minutes((CASE WHEN left(iso.z, 1) = '-' THEN -1 ELSE 1 END)
+                         * (CAST(substr(iso.z, 2, 2) AS BIGINT) * 60 + CAST(substr(iso.z, 5, 2) AS BIGINT)))
+        END
+      WHEN regexp_full_match(t, '{_SQL_SLASH}') THEN coalesce(
+        {_sql_ts("sl.y", "sl.b", "sl.a", "sl.h", "sl.mi", "sl.s")},
+        {_sql_ts("sl.y", "sl.a", "sl.b", "sl.h", "sl.mi", "sl.s")})
+    END AS ts
+  FROM carts_parts
+),
+carts_first AS (
+  SELECT * FROM carts_parsed WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id) = 1
+),
+known_users AS (SELECT DISTINCT id FROM raw_users WHERE id IS NOT NULL),
+known_products AS (SELECT DISTINCT id FROM raw_products WHERE id IS NOT NULL),
+all_sales AS (
+  SELECT id AS sale_id, "userId" AS user_id, CAST(strftime(ts, '%Y%m%d') AS INTEGER) AS date_id,
+    CAST(CAST(total AS VARCHAR) AS DECIMAL(15, 2)) AS total,
+    CAST(CAST("discountedTotal" AS VARCHAR) AS DECIMAL(15, 2)) AS discountedtotal,
+    "totalProducts" AS totalproducts, "totalQuantity" AS totalquantity, ts AS transaction_date
+  FROM carts_first WHERE "userId" IS NOT NULL AND ts IS NOT NULL
+),
+fact_sales AS (SELECT * FROM all_sales WHERE user_id IN (SELECT id FROM known_users)),
+item_lines AS (
+  SELECT id AS sale_id, "userId" AS user_id, unnest(products) AS l FROM carts_first
+  WHERE "userId" IS NOT NULL AND ts IS NOT NULL AND "userId" IN (SELECT id FROM known_users)
+),
+item_cents AS (
+  SELECT sale_id, l.id AS product_id, user_id, l.quantity AS quantity,
+    CAST(CAST(CAST(l.price AS VARCHAR) AS DECIMAL(38, 2)) * 100 AS BIGINT) AS price_c,
+    CAST(CAST(l.total AS VARCHAR) AS DECIMAL(38, 2)) AS total,
+    CAST(CAST(CAST(l."discountPercentage" AS VARCHAR) AS DECIMAL(38, 2)) * 100 AS BIGINT) AS disc_c,
+    CAST(CAST(l."discountedTotal" AS VARCHAR) AS DECIMAL(38, 2)) AS discountedtotal
+  FROM item_lines WHERE l.id IS NOT NULL AND l.id IN (SELECT id FROM known_products)
+),
+fact_sales_items AS (
+  SELECT CAST(sale_id AS VARCHAR) || '_' || CAST(product_id AS VARCHAR) AS item_id, sale_id, product_id, user_id,
+    CAST(coalesce(sum(quantity), 0) AS INTEGER) AS quantity,
+    CAST(CAST(CASE WHEN count(price_c) = 0 THEN NULL WHEN sum(price_c) >= 0
+      THEN (2 * sum(price_c) + count(price_c)) // (2 * count(price_c))
+      ELSE -((-2 * sum(price_c) + count(price_c)) // (2 * count(price_c))) END AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(10, 2)) AS price,
+    CAST(sum(total) AS DECIMAL(15, 2)) AS total,
+    CAST(CAST(CASE WHEN count(disc_c) = 0 THEN NULL WHEN sum(disc_c) >= 0
+      THEN (2 * sum(disc_c) + count(disc_c)) // (2 * count(disc_c))
+      ELSE -((-2 * sum(disc_c) + count(disc_c)) // (2 * count(disc_c))) END AS DECIMAL(38, 0)) * 0.01 AS DECIMAL(5, 2)) AS discountpercentage,
+    CAST(sum(discountedtotal) AS DECIMAL(15, 2)) AS discountedtotal
+  FROM item_cents GROUP BY sale_id, product_id, user_id
+),
+dim_users AS (
+  SELECT id AS user_id, age, gender, address.state AS address_state, company.department AS company_department
+  FROM raw_users WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id) = 1
+),
+dim_products AS (
+  SELECT id AS product_id, title, category, coalesce(nullif(brand, ''), 'Nao Informado') AS brand,
+    CAST(CAST(price AS VARCHAR) AS DECIMAL(10, 2)) AS price
+  FROM raw_products WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY _id) = 1
+)
+"""
+
+PARSE_TRANSACTION_DATES_SQL = (
+    f"WITH {STAR_WAREHOUSE_CTES} SELECT _id, id, transaction_date AS raw, ts AS transaction_ts, "
+    "CAST(strftime(ts, '%Y%m%d') AS INTEGER) AS date_id FROM carts_parsed"
+)
+STAR_FACT_SALES_SQL = f"WITH {STAR_WAREHOUSE_CTES} SELECT * FROM all_sales"
+
+
+def with_star_sql(select: str) -> str:
+    """A query over the star warehouse CTEs (``fact_sales``, ``fact_sales_items``, ``dim_users``, ...)."""
+    return f"WITH {STAR_WAREHOUSE_CTES} {select}"
