@@ -112,19 +112,37 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*batches)
 
-    def stage(self, name: str, df: DataFrame) -> str:
+    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
         """Write ``df`` to a hidden staging folder of the table; returns the folder."""
         staging = f"{self._version_dir(name)}/_staging-{uuid.uuid4().hex[:12]}"
-        df.write.mode("errorifexists").parquet(staging)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(staging)
         return staging
 
-    def read_staged(self, name: str, staging: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(name)).parquet(staging)
+    def read_staged(self, name: str, folder: str) -> DataFrame:
+        if not self._exists(folder):
+            return self.spark.createDataFrame([], self.schema(name))
+        return self.spark.read.schema(self.schema(name)).parquet(folder)
 
-    def commit(self, name: str, staging: str) -> None:
-        """Make a staged batch visible (one rename)."""
+    def staged_rows(self, folder: str) -> int:
+        """Rows in a staged folder, from the Parquet footers (0 when it does not exist)."""
+        if not self._exists(folder):
+            return 0
+        return self.spark.read.parquet(folder).count()
+
+    def commit(self, name: str, staging: str, folder: str | None = None) -> None:
+        """Make a staged batch visible with one rename, then drop the rest of the staging folder.
+
+        ``folder`` is the part of the staging folder to publish (all of it by default).
+        """
         batch = staging.rsplit("/", 1)[1].replace("_staging-", "batch-")
-        self._rename(staging, f"{self._version_dir(name)}/{batch}")
+        source = folder or staging
+        if self._exists(source):
+            self._rename(source, f"{self._version_dir(name)}/{batch}")
+        if self._exists(staging):
+            self._fs.delete(self._p(staging), True)
 
     def append(self, name: str, df: DataFrame) -> None:
         self.commit(name, self.stage(name, df))
