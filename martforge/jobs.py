@@ -67,6 +67,8 @@ profile_users = _report(reports.profile_users)
 profile_products = _report(reports.profile_products)
 profile_sales = _report(reports.profile_sales)
 profile_items = _report(reports.profile_items)
+revenue_by_quarter = _report(reports.revenue_by_quarter)
+star_revenue_by_brand = _report(reports.star_revenue_by_brand)
 
 
 # ---------------------------------------------------------------- star builders

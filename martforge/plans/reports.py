@@ -118,6 +118,16 @@ def weekend_vs_weekday_revenue(star: Star) -> DataFrame:
     )
 
 
+def revenue_by_quarter(star: Star) -> DataFrame:
+    """Header revenue and sales count per calendar year and quarter, oldest first."""
+    ts = F.col("transaction_date")
+    return (
+        star.fact_sales.groupBy(F.year(ts).alias("year"), F.quarter(ts).alias("quarter"))
+        .agg(F.count(F.lit(1)).alias("sales"), F.sum("discountedtotal").cast(REVENUE).alias("revenue"))
+        .orderBy("year", "quarter")
+    )
+
+
 # ---------------------------------------------------------------- product reports
 
 
@@ -255,6 +265,20 @@ def brand_category_share(star: Star) -> DataFrame:
     )
 
 
+def star_revenue_by_brand(star: Star) -> DataFrame:
+    """Item revenue and units per brand of the star product dimension, largest first.
+
+    Brands are as stored in the star (null or empty already replaced by the
+    placeholder, padding and case kept), so each spelling is its own group.
+    """
+    return (
+        _with_products(star, "brand")
+        .groupBy("brand")
+        .agg(F.sum("revenue").cast(REVENUE).alias("revenue"), F.sum("units").cast("long").alias("units"))
+        .orderBy(F.col("revenue").desc_nulls_first(), F.col("brand").asc_nulls_last())
+    )
+
+
 def category_shares(star: Star) -> DataFrame:
     """Share of loaded products in each non-null category, largest first."""
     shares = value_shares(star.dim_products, "category", "products", "pct")
@@ -640,3 +664,15 @@ FROM (
   FROM fact_sales_items i JOIN dim_products p USING (product_id) GROUP BY 1, 2
 )
 """
+
+REVENUE_BY_QUARTER_SQL = """
+SELECT CAST(year(transaction_date) AS INTEGER) AS year, CAST(quarter(transaction_date) AS INTEGER) AS quarter,
+  count(*) AS sales, CAST(sum(discountedtotal) AS DECIMAL(25, 2)) AS revenue
+FROM fact_sales GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+STAR_REVENUE_BY_BRAND_SQL = """
+SELECT p.brand, CAST(sum(i.discountedtotal) AS DECIMAL(25, 2)) AS revenue, CAST(sum(i.quantity) AS BIGINT) AS units
+FROM fact_sales_items i JOIN dim_products p USING (product_id)
+GROUP BY 1 ORDER BY revenue DESC NULLS FIRST, brand
+"""

@@ -45,6 +45,8 @@ ORACLES = {
     "top_products_per_category": (
         jobs.top_products_per_category, star.with_star_sql(reports.TOP_PRODUCTS_PER_CATEGORY_SQL)),
     "brand_category_share": (jobs.brand_category_share, star.with_star_sql(reports.BRAND_CATEGORY_SHARE_SQL)),
+    "revenue_by_quarter": (jobs.revenue_by_quarter, star.with_star_sql(reports.REVENUE_BY_QUARTER_SQL)),
+    "star_revenue_by_brand": (jobs.star_revenue_by_brand, star.with_star_sql(reports.STAR_REVENUE_BY_BRAND_SQL)),
     "raw_key_violations": (jobs.raw_key_violations, quality.RAW_KEY_VIOLATIONS_SQL),
     "raw_reference_violations": (jobs.raw_reference_violations, quality.RAW_REFERENCE_VIOLATIONS_SQL),
     "raw_required_field_violations": (jobs.raw_required_field_violations, quality.RAW_REQUIRED_FIELD_VIOLATIONS_SQL),
