@@ -398,7 +398,7 @@ def stream_revenue_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily sales and revenue maintained over the cart stream, late documents included."""
     use_utc(spark)
     root = run_folder(spark, "stream-daily")
-    streams.run_cart_facts(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    streams.run_daily_revenue(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
     return streams.daily_revenue(spark, root)
 
 

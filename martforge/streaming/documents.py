@@ -8,9 +8,13 @@ checkpoint, so a restarted query resumes exactly where it stopped.
 Sinks are ``foreachBatch`` writers of a change log: every micro-batch writes
 the rows it changed to a folder named after its batch id, in overwrite mode.
 A batch replayed after a failure rewrites the same folder, so nothing is lost
-or doubled. The current table is the latest logged row per key; daily revenue
-is maintained from signed deltas, so a late document updates an old day
-however late it arrives.
+or doubled. The current table is the latest logged row per key.
+
+Daily revenue needs to take back what a replaced cart contributed. A per-id
+``applyInPandasWithState`` keeps the current winner's contribution in the
+state store and emits signed deltas, so no micro-batch has to look anything
+up in the log, and a late document updates an old day however late it
+arrives. For large state, use the RocksDB state store provider.
 """
 
 from __future__ import annotations
@@ -92,36 +96,9 @@ def _sale(doc: DataFrame) -> DataFrame:
 
 
 def run_cart_facts(spark: SparkSession, paths: Sequence[str], root: str) -> None:
-    """Maintain the first copy per cart id and the signed daily revenue deltas it causes."""
+    """Maintain the first copy (smallest ``_id``) per cart id as a change log."""
     docs = document_stream(spark, paths, raw_schema("raw_carts"))
-    state_log, delta_log = f"{root}/first_copies", f"{root}/daily_deltas"
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        _batch_writer(state_log)(batch, batch_id)
-        new = _sale(batch)
-        rows = read_log(spark, state_log).where(F.col("batch_id") < batch_id).join(
-            batch.select("id"), "id", "left_semi"
-        )
-        w = Window.partitionBy("id").orderBy(F.col("batch_id").desc())
-        previous = rows.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
-        old = _sale(previous)
-
-        def contrib(df: DataFrame, sign: int) -> DataFrame:
-            return df.select(
-                F.to_date("transaction_date").alias("full_date"),
-                F.lit(sign).cast("long").alias("sales"),
-                (F.col("discountedtotal") * sign).cast("decimal(25,2)").alias("revenue"),
-                F.when(F.col("discountedtotal").isNotNull(), F.lit(sign)).otherwise(F.lit(0)).cast("long").alias("priced"),
-            )
-
-        deltas = contrib(new, 1).unionByName(contrib(old, -1)).groupBy("full_date").agg(
-            F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced")
-        )
-        _batch_writer(delta_log)(deltas, batch_id)
-        batch.unpersist()
-
-    _run(_first_copy_state(docs), "update", sink, f"{root}/_checkpoint")
+    _run(_first_copy_state(docs), "update", _batch_writer(f"{root}/first_copies"), f"{root}/_checkpoint")
 
 
 def cart_facts(spark: SparkSession, root: str) -> DataFrame:
@@ -129,16 +106,79 @@ def cart_facts(spark: SparkSession, root: str) -> DataFrame:
     return _sale(latest_logged(spark, f"{root}/first_copies", "id"))
 
 
+_SALE_STATE = "first_id string, valid boolean, day int, cents long"
+_SALE_DELTA = "day int, sales long, cents long, priced long"
+
+
+def _sale_deltas(key, batches, state):
+    """Per cart id: keep the smallest ``_id`` seen so far and emit what its change does to daily totals.
+
+    Runs per id inside Spark's state store; a document that loses to a
+    smaller ``_id`` changes nothing, a winner retracts the previous winner's
+    contribution (if it counted) and adds its own (if it counts).
+    """
+    import pandas as pd
+
+    docs = pd.concat(list(batches))
+    best = docs.loc[docs["_id"].idxmin()]
+    out = []
+    if state.exists:
+        first_id, valid, day, cents = state.get
+        if best["_id"] >= first_id:
+            return
+        if valid:
+            out.append((day, -1, None if cents is None else -cents, 0 if cents is None else -1))
+    valid = bool(best["valid"])
+    day = int(best["day"]) if valid else None
+    cents = None if pd.isna(best["cents"]) else int(best["cents"])
+    if valid:
+        out.append((day, 1, cents, 0 if cents is None else 1))
+    state.update((best["_id"], valid, day, cents))
+    if out:
+        yield pd.DataFrame(out, columns=["day", "sales", "cents", "priced"]).astype(
+            {"day": "int32", "sales": "int64", "cents": "Int64", "priced": "int64"}
+        )
+
+
+def run_daily_revenue(spark: SparkSession, paths: Sequence[str], root: str) -> None:
+    """Maintain daily sales and revenue of the sales fact from a cart stream, late documents included.
+
+    Each document is reduced JVM-side to its id, ``_id``, validity, sale day
+    and revenue in cents; a stateful per-id function emits signed deltas, and
+    each micro-batch appends its deltas, summed per day, to a log.
+    """
+    from pyspark.sql.streaming.state import GroupStateTimeout
+
+    docs = document_stream(spark, paths, raw_schema("raw_carts"))
+    ts = parse_transaction_ts("transaction_date")
+    slim = docs.where(F.col("id").isNotNull()).select(
+        "id",
+        "_id",
+        (F.col("userId").isNotNull() & ts.isNotNull()).alias("valid"),
+        F.unix_date(F.to_date(ts)).alias("day"),
+        (F.col("discountedTotal").cast("decimal(15,2)") * 100).cast("long").alias("cents"),
+    )
+    deltas = slim.groupBy("id").applyInPandasWithState(
+        _sale_deltas, _SALE_DELTA, _SALE_STATE, "append", GroupStateTimeout.NoTimeout
+    )
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        per_day = batch.groupBy("day").agg(
+            F.sum("sales").alias("sales"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
+        )
+        _batch_writer(f"{root}/daily_deltas")(per_day, batch_id)
+
+    _run(deltas, "append", sink, f"{root}/_checkpoint")
+
+
 def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sales and revenue, summed from the logged deltas."""
-    deltas = read_log(spark, f"{root}/daily_deltas")
-    agg = deltas.groupBy("full_date").agg(
-        F.sum("sales").alias("sales"), F.sum("revenue").alias("revenue"), F.sum("priced").alias("priced")
+    """Daily sales and revenue, summed from the logged deltas (one row per day with sales)."""
+    agg = read_log(spark, f"{root}/daily_deltas").groupBy("day").agg(
+        F.sum("sales").alias("sales"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
     )
+    revenue = F.when(F.col("priced") > 0, F.col("cents").cast("decimal(25,0)") / 100).cast("decimal(25,2)")
     return agg.where(F.col("sales") > 0).select(
-        "full_date",
-        F.col("sales").cast("long"),
-        F.when(F.col("priced") > 0, F.col("revenue")).cast("decimal(25,2)").alias("revenue"),
+        F.date_from_unix_date("day").alias("full_date"), F.col("sales").cast("long"), revenue.alias("revenue")
     ).orderBy("full_date")
 
 
