@@ -234,18 +234,14 @@ def revenue_by_brand(spark: SparkSession, raw_dir: str) -> DataFrame:
     return snowflake.revenue_by_brand(_snow(spark, raw_dir))
 
 
-def snowflake_rebuild(spark: SparkSession, raw_dir: str, root: str | None = None) -> DataFrame:
+def snowflake_rebuild(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Rebuild the eight snowflake tables; publish them only if all 13 key checks pass.
 
     Returns the check counts. The tables are built and checked first and
     replaced together last, so failing input leaves the previous tables intact.
     """
-    s = _snow(spark, raw_dir)
-    checks = snowflake.snowflake_checks(s)
-    rows = checks.collect()
-    if all(r["violations"] == 0 for r in rows):
-        TableStore(spark, root or run_folder(spark, "snowflake")).replace(s.tables())
-    return spark.createDataFrame(rows, checks.schema)
+    store = TableStore(spark, run_folder(spark, "snowflake"))
+    return snowflake.rebuild_snowflake(_raw(spark, raw_dir), store)
 
 
 # ---------------------------------------------------------------- star loads

@@ -250,17 +250,19 @@ def discount_depth_by_category(star: Star) -> DataFrame:
 def brand_category_share(star: Star) -> DataFrame:
     """Each brand's share of item revenue within its category.
 
-    The category total is a window over (category, brand) rows, i.e. over the
-    brands of one category, not over item rows.
+    Category totals are a separate partial-then-final aggregate joined back on
+    the category, so no single task has to hold every brand of a large category.
     """
     by = (
         _with_products(star, "category", "brand")
         .groupBy("category", "brand")
         .agg(F.sum("revenue").cast(REVENUE).alias("revenue"))
     )
-    cat = F.sum("revenue").over(Window.partitionBy("category"))
+    totals = by.groupBy("category").agg(F.sum("revenue").alias("__cat"))
+    joined = by.join(totals, by["category"].eqNullSafe(totals["category"])).drop(totals["category"])
+    cat = F.col("__cat")
     pct = F.when(cat.isNotNull() & (cat != 0), F.lit(100.0) * F.col("revenue").cast("double") / cat.cast("double"))
-    return by.select("category", "brand", "revenue", pct.alias("pct")).orderBy(
+    return joined.select("category", "brand", "revenue", pct.alias("pct")).orderBy(
         F.col("category").asc_nulls_last(), F.col("revenue").desc_nulls_first(), F.col("brand").asc_nulls_last()
     )
 

@@ -123,3 +123,26 @@ def test_quality(golden_raw):
     assert orphans[("fact_sales", "unknown_user")] == 1
     assert orphans[("fact_sales_items", "unknown_sale")] == 2
     assert orphans[("fact_sales_items", "unknown_product")] == 0
+
+
+def test_snowflake_rebuild_publishes_only_clean_input(spark, golden_raw, tmp_path):
+    from tests.conftest import GOLDEN_CARTS, GOLDEN_PRODUCTS, GOLDEN_USERS, write_collections
+
+    from martforge.session import run_folder
+    from martforge.sources.collections import read_raw
+    from martforge.sources.store import TableStore
+
+    store = TableStore(spark, run_folder(spark, "t-snow"))
+    refused = snowflake.rebuild_snowflake(golden_raw, store).collect()
+    assert any(r.violations for r in refused) and store.tables() == []
+
+    # One document per id and only carts of known users: every key check passes.
+    users = [u for i, u in enumerate(GOLDEN_USERS) if u["id"] is not None and i != 2]
+    carts = [c for i, c in enumerate(GOLDEN_CARTS) if i != 3 and c["userId"] in {1, 2, 3}]
+    folder = str(tmp_path / "clean")
+    write_collections(folder, {"raw_users": users, "raw_products": GOLDEN_PRODUCTS, "raw_carts": carts})
+    checks = snowflake.rebuild_snowflake(read_raw(spark, folder, fmt="json"), store).collect()
+    assert len(checks) == 13 and all(r.violations == 0 for r in checks)
+    assert len(store.tables()) == 8
+    assert store.read("fact_sales_items").count() == 9
+    assert store.read("dim_brands").count() == 3
