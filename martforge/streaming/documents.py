@@ -119,24 +119,38 @@ def _sale_deltas(key, batches, state):
     """
     import pandas as pd
 
-    docs = pd.concat(list(batches))
-    best = docs.loc[docs["_id"].idxmin()]
-    out = []
+    best = None
+    for pdf in batches:
+        row = pdf.iloc[int(pdf["_id"].values.argmin())]
+        if best is None or row["_id"] < best["_id"]:
+            best = row
+    days, sales, cents, priced = [], [], [], []
     if state.exists:
-        first_id, valid, day, cents = state.get
+        first_id, valid, day, old_cents = state.get
         if best["_id"] >= first_id:
             return
         if valid:
-            out.append((day, -1, None if cents is None else -cents, 0 if cents is None else -1))
+            days.append(day)
+            sales.append(-1)
+            cents.append(None if old_cents is None else -old_cents)
+            priced.append(0 if old_cents is None else -1)
     valid = bool(best["valid"])
+    new_cents = None if pd.isna(best["cents"]) else int(best["cents"])
     day = int(best["day"]) if valid else None
-    cents = None if pd.isna(best["cents"]) else int(best["cents"])
     if valid:
-        out.append((day, 1, cents, 0 if cents is None else 1))
-    state.update((best["_id"], valid, day, cents))
-    if out:
-        yield pd.DataFrame(out, columns=["day", "sales", "cents", "priced"]).astype(
-            {"day": "int32", "sales": "int64", "cents": "Int64", "priced": "int64"}
+        days.append(day)
+        sales.append(1)
+        cents.append(new_cents)
+        priced.append(0 if new_cents is None else 1)
+    state.update((best["_id"], valid, day, new_cents))
+    if days:
+        yield pd.DataFrame(
+            {
+                "day": pd.array(days, dtype="int32"),
+                "sales": pd.array(sales, dtype="int64"),
+                "cents": pd.array(cents, dtype="Int64"),
+                "priced": pd.array(priced, dtype="int64"),
+            }
         )
 
 
