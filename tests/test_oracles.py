@@ -10,6 +10,7 @@ import pytest
 
 from martforge import jobs
 from martforge.plans import quality, reports, snowflake, star
+from tests.conftest import data_root
 
 TABLES = ("raw_users", "raw_products", "raw_carts", "cart_updates", "user_updates")
 
@@ -73,20 +74,21 @@ def _bag(rows):
     return Counter(tuple(_norm(x) for x in r) for r in rows)
 
 
-@pytest.fixture(scope="module")
-def duck(sf001):
+def _duck(folder):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{sf001}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     con.execute("SET TimeZone = 'UTC'")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_duckdb(spark, duck, sf001, name):
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_matches_duckdb(spark, name, folder):
+    path = f"{data_root()}/{folder}"
     job, sql = ORACLES[name]
-    got = job(spark, sf001).collect()
-    want = duck.execute(sql).fetchall()
+    got = job(spark, path).collect()
+    want = _duck(path).execute(sql).fetchall()
     assert len(got) == len(want), f"{name}: {len(got)} rows vs {len(want)}"
     g, w = _bag(got), _bag(want)
     if g != w:
