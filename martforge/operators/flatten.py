@@ -44,3 +44,18 @@ def flatten(df: DataFrame, lower: bool = False, sep: str = "_") -> DataFrame:
         dup = sorted({n for n in names if names.count(n) > 1})
         raise ValueError(f"flattening produces repeated column names: {dup}")
     return df.select(*cols)
+
+
+def stringify_nested(df: DataFrame) -> DataFrame:
+    """Replace every list, struct or map column with its compact JSON text (nulls stay null).
+
+    The columns are chosen from the schema, not by looking at values.
+    """
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    cols = [
+        F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"}).alias(f.name)
+        if isinstance(f.dataType, nested)
+        else F.col(f"`{f.name}`")
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)

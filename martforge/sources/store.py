@@ -161,3 +161,24 @@ class TableStore:
             self._write_text(f"{vdir}/_schema.json", df.schema.json())
             current[name] = version
         self._publish(current)
+
+    def reset(self) -> None:
+        """Publish an empty set of tables, before a full rebuild.
+
+        Earlier versions stay on disk (they are not this run's files); only the
+        published pointer changes, so readers switch at once.
+        """
+        self._publish({})
+
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Register every current table as a temporary view (``prefix`` + name)."""
+        names = []
+        for name in self.tables():
+            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
+            names.append(f"{prefix}{name}")
+        return names
+
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL over the current tables, registered as views under their names."""
+        self.register_views()
+        return self.spark.sql(text)
