@@ -2,7 +2,6 @@
 
 import pytest
 
-
 from martforge.operators.dedup import first_copy, latest_copy
 from martforge.operators.flatten import flatten, stringify_nested
 from martforge.operators.relational import count_ranked_before, dense_number, running_sum_by_value, surrogate_first_seen
