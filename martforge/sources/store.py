@@ -126,12 +126,6 @@ class TableStore:
             return self.spark.createDataFrame([], self.schema(name))
         return self.spark.read.schema(self.schema(name)).parquet(folder)
 
-    def staged_rows(self, folder: str) -> int:
-        """Rows in a staged folder, from the Parquet footers (0 when it does not exist)."""
-        if not self._exists(folder):
-            return 0
-        return self.spark.read.parquet(folder).count()
-
     def commit(self, name: str, staging: str, folder: str | None = None) -> None:
         """Make a staged batch visible with one rename, then drop the rest of the staging folder.
 
