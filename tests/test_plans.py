@@ -1,7 +1,5 @@
 """Plan shape: fact-sized work stays in the JVM and never funnels through one partition."""
 
-import re
-
 import pytest
 
 from martforge import jobs
@@ -19,11 +17,36 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _global_windows(plan: str) -> list[str]:
+    """Window operators without partition keys: their node prints two bracket groups, not three."""
+    found = []
+    for line in plan.splitlines():
+        at = line.find("+- Window [")
+        if at < 0 and not line.lstrip().startswith("Window ["):
+            continue
+        text = line[line.find("Window [") + len("Window "):]
+        groups, depth = 0, 0
+        for ch in text:
+            if ch == "[":
+                depth += 1
+                groups += depth == 1
+            elif ch == "]":
+                depth -= 1
+        if groups == 2:
+            found.append(line.strip())
+    return found
+
+
 @pytest.mark.parametrize("name", FACT_SIZED)
 def test_no_python_and_no_global_window(spark, sf0001, name):
     plan = _plan(getattr(jobs, name)(spark, sf0001))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
-    assert not re.search(r"Window \[.*?\], \[\], \[", plan), "window without partition keys"
+    assert not _global_windows(plan)
+
+
+def test_global_window_is_detected(spark, sf0001):
+    # The running total over calendar days is a deliberate global window (bounded by days).
+    assert _global_windows(_plan(jobs.cumulative_daily_revenue(spark, sf0001)))
 
 
 def test_scans_are_pruned(spark, sf0001):
