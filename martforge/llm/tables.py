@@ -37,10 +37,11 @@ class Workspace:
 MOST_SENT_ROWS = 1_000_000
 
 
-def sent_if_small(table: DataFrame, most_rows: int = MOST_SENT_ROWS) -> DataFrame:
+def sent_if_small(table: DataFrame, rows: int | None = None, most_rows: int = MOST_SENT_ROWS) -> DataFrame:
     """Mark a staged table of narrow rows for a broadcast join if it has at most ``most_rows`` rows.
 
+    ``rows`` is its size where rows hold arrays: the number of all elements.
     A small set of wanted keys then picks rows of a large table without shuffling the
     large table's texts. Beyond the bound the join shuffles both sides.
     """
-    return F.broadcast(table) if table.count() <= most_rows else table
+    return F.broadcast(table) if (table.count() if rows is None else rows) <= most_rows else table
