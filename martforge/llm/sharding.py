@@ -62,7 +62,7 @@ def rebalanced_map(old: SlotMap, slot_bytes: list[int], shards: int) -> SlotMap:
     for slot in sorted(range(len(slot_bytes)), key=lambda s: (-slot_bytes[s], s)):
         source, size = shard_of[slot], slot_bytes[slot]
         target = min(range(shards), key=lambda s: (loads[s], s))
-        if size and loads[source] - size >= mean * 0.999 and loads[target] + size < loads[source]:
+        if size and loads[source] - size >= mean > loads[target]:
             shard_of[slot] = target
             loads[source] -= size
             loads[target] += size
