@@ -56,12 +56,14 @@ def _int(parts: Column, idx: int, default: int = 0) -> Column:
 
 
 def _seconds(parts: Column, sec_idx: int, frac_idx: int | None) -> Column:
-    """Seconds with up to six fraction digits as decimal(8,6)."""
+    """Seconds with up to six fraction digits as decimal(8,6); null from 60 on."""
     sec = F.when(parts[sec_idx] == "", F.lit("0")).otherwise(parts[sec_idx])
     if frac_idx is None:
-        return sec.cast("decimal(8,6)")
+        value = sec.cast("decimal(8,6)")
+        return F.when(value < 60, value)
     frac = F.substring(parts[frac_idx], 1, 6)
-    return F.concat(sec, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
+    value = F.concat(sec, F.lit("."), F.rpad(frac, 6, "0")).cast("decimal(8,6)")
+    return F.when(value < 60, value)
 
 
 def _epoch_seconds(text: Column) -> Column:

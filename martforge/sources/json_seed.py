@@ -14,6 +14,7 @@ seeds should be many files (or JSON Lines / Parquet, read by
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.schemas import raw_schema
@@ -28,19 +29,10 @@ class NotAJsonArray(ValueError):
 
 
 def _first_char(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    stream = fs.open(p)
-    try:
-        head = jvm.org.apache.commons.io.IOUtils.toByteArray(stream, 4096)
-    except Exception:
-        stream.close()
-        stream = fs.open(p)
-        head = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
-    finally:
-        stream.close()
-    return bytes(head).decode("utf-8", errors="ignore").lstrip("﻿ \t\r\n")[:1]
+    """The first character of a file that is not white space, however far in it stands."""
+    lines = spark.read.text(path).select(F.regexp_extract("value", r"[^\s\uFEFF]", 0).alias("c"))
+    first = lines.where("c != ''").first()
+    return first["c"] if first else ""
 
 
 def seed_files(spark: SparkSession, folder: str) -> dict[str, str]:

@@ -33,10 +33,11 @@ def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
-def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructType, max_files: int = 1) -> DataFrame:
+def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """One stream over several delivery folders or files (declared schema, no inference)."""
+    limit = {} if max_files is None else {"maxFilesPerTrigger": max_files}
     streams = [
-        spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(p) for p in paths
+        spark.readStream.schema(schema).options(**limit).parquet(p) for p in paths
     ]
     out = streams[0]
     for s in streams[1:]:

@@ -29,6 +29,8 @@ CASES = [
     ("1700000000000", None),
     ("now", None),
     ("31/02/2025", None),
+    ("31/12/2023 23:59:60", None),
+    ("2023-12-31 23:59:60", None),
     ("00/00/0000", None),
     ("2024-02-30", None),
     ("garbage", None),
