@@ -28,9 +28,9 @@ MOST_LISTS = 1024
 #: Share of the lists that a query looks into, and the least number. So many lists are needed where
 #: vectors spread evenly over all directions; vectors in clusters do with far fewer.
 PROBED, LEAST_PROBED = 0.85, 12
-TILE_VECTORS, TILE_QUERIES = 4096, 512
+TILE_VECTORS, TILE_QUERIES = 1024, 256
 COLUMNS = 16
-#: Standard deviations by which a candidate's prediction may fall short before it is abandoned.
+#: Standard deviations by which a candidate's columns may fall short before it is abandoned.
 CONFIDENCE = 3.0
 
 _USABLE = "exists(vector, x -> x != 0) and forall(vector, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
@@ -62,12 +62,12 @@ def fit_centres(sample: np.ndarray, lists: int, rounds: int = 12) -> np.ndarray:
 def scan_tile(asked: np.ndarray, offered: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of query and vector rows that may be among the ``k`` nearest of the query.
 
-    Both are rotated unit vectors, so their distance follows from the inner product. What
-    the columns not yet seen will add is taken as normal, with a spread that follows from
-    the lengths left in them. Equal vectors pass or fail together.
+    Both are rotated unit vectors, so their distance follows from the inner product. After a
+    random rotation, each column holds an equal share of it but for chance; a pair goes when
+    its columns so far hold less than a pair at the limit would. Equal vectors pass or fail
+    together.
     """
     size = asked.shape[1]
-    left = [np.sqrt(np.maximum(1 - np.cumsum(rows * rows, axis=1), 0)) for rows in (asked, offered)]
     first = asked[:, :COLUMNS] @ offered[:, :COLUMNS].T
     if len(offered) <= k or size <= COLUMNS:
         return np.nonzero(np.ones_like(first, bool))
@@ -76,13 +76,17 @@ def scan_tile(asked: np.ndarray, offered: np.ndarray, k: int) -> tuple[np.ndarra
     whole = (asked[q] * offered[v]).sum(axis=1)
     order = np.lexsort((-whole, q))
     limit = whole[order][np.searchsorted(q, np.arange(len(asked))) + k - 1] - 1e-12
-    q, v = np.nonzero(promising | (first + CONFIDENCE / np.sqrt(size - COLUMNS) * left[0][:, COLUMNS - 1, None] * left[1][:, COLUMNS - 1] >= limit[:, None]))
+
+    def least(seen: int) -> np.ndarray:
+        share = seen / size
+        return limit * share - CONFIDENCE * np.sqrt(share * (1 - share) * (1 + limit**2) / size)
+
+    q, v = np.nonzero(promising | (first >= least(COLUMNS)[:, None]))
     sure, partial = promising[q, v], first[q, v]
     for at in range(COLUMNS, size - COLUMNS, COLUMNS):
         seen = at + COLUMNS
         partial = partial + (asked[q, at:seen] * offered[v, at:seen]).sum(axis=1)
-        spread = left[0][q, seen - 1] * left[1][v, seen - 1] / np.sqrt(size - seen)
-        keep = sure | (partial + CONFIDENCE * spread >= limit[q])
+        keep = sure | (partial >= least(seen)[q])
         q, v, sure, partial = q[keep], v[keep], sure[keep], partial[keep]
     return q, v
 
