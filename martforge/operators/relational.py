@@ -15,7 +15,8 @@ def keep_known(df: DataFrame, parent: DataFrame, key: str, parent_key: str | Non
 
     Spark broadcasts the parent only when its measured size is under
     ``spark.sql.autoBroadcastJoinThreshold``; otherwise it is a sort-merge semi
-    join, and AQE splits a hot key's partition.
+    join. AQE splits a hot key's partition only if the next step shuffles anew, so
+    group by ``key`` before this call, not after it.
     """
     pk = parent_key or key
     keys = parent.select(F.col(pk).alias(key)).where(F.col(key).isNotNull())
@@ -72,10 +73,15 @@ def dense_number(df: DataFrame, order_col: str, id_col: str, start: int = 0) ->
     )
 
 
-def _ranged(df: DataFrame, order: Column) -> DataFrame:
+def compute_once(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder, for plans that read it several times."""
     shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def _ranged(df: DataFrame, order: Column) -> DataFrame:
     n = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartitionByRange(n, order).withColumn("__part", F.spark_partition_id()).checkpoint(eager=True)
+    return compute_once(df.repartitionByRange(n, order).withColumn("__part", F.spark_partition_id()))
 
 
 def running_sum_by_value(

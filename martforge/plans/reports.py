@@ -3,10 +3,10 @@
 Every report takes the star tables (``Star``) and returns a lazy DataFrame.
 Two habits keep them scalable:
 
-* Facts are pre-aggregated to the dimension's key before the join (items to
-  ``product_id``, sales to ``user_id``), so the join sees one row per dimension
-  member instead of every fact row, and hot keys collapse in the map-side
-  partial aggregate.
+* Facts are pre-aggregated to the dimension's key before the join and before the
+  reference check on that key (items to ``product_id``, sales to ``user_id``), so
+  the join sees one row per dimension member instead of every fact row, and hot
+  keys collapse in the map-side partial aggregate.
 * Day keys come from the fact's own timestamp (``date_id`` is its yyyyMMdd), so
   day and month reports need no join to the calendar.
 
@@ -20,14 +20,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martforge.functions import day_of_week_name, is_weekend, month_label
-from martforge.operators.relational import count_ranked_before, running_sum_by_value, value_shares
+from martforge.operators.relational import compute_once, count_ranked_before, running_sum_by_value, value_shares
 from martforge.plans.star import Star
 
 REVENUE = "decimal(25,2)"
 
 
 def _revenue_by_product(star: Star) -> DataFrame:
-    return star.fact_sales_items.groupBy("product_id").agg(
+    return star.known_buyers(star.items_to_group()).groupBy("product_id").agg(
         F.sum("discountedtotal").alias("revenue"),
         F.sum("total").alias("gross"),
         F.sum("quantity").alias("units"),
@@ -49,7 +49,7 @@ def title_revenue(star: Star) -> DataFrame:
 
 
 def _sales_by_user(star: Star) -> DataFrame:
-    return star.fact_sales.groupBy("user_id").agg(
+    return star.sales_to_group().groupBy("user_id").agg(
         F.sum("discountedtotal").alias("revenue"),
         F.count(F.lit(1)).alias("sales"),
     )
@@ -152,7 +152,7 @@ def pareto_products(star: Star, k: int = 20) -> DataFrame:
     running sum, so it runs over at most ``k`` distinct revenue values; the
     grand total is a separate scalar aggregate. No global window over titles.
     """
-    tr = title_revenue(star).where(F.col("revenue").isNotNull())
+    tr = compute_once(title_revenue(star)).where(F.col("revenue").isNotNull())
     order = [F.col("revenue").desc(), F.col("title").asc_nulls_last()]
     top = tr.orderBy(*order).limit(k)
     cutoff = top.agg(F.min("revenue")).scalar()
@@ -176,7 +176,7 @@ def pareto_cutoff(star: Star, pct: int = 80) -> DataFrame:
     sum (range partitions plus per-partition offsets), so it scales with the
     number of titles.
     """
-    tr = title_revenue(star)
+    tr = compute_once(title_revenue(star))
     with_a = running_sum_by_value(tr, "revenue", "a", descending=True)
     t, share = _pareto_pct("a", tr.agg(F.sum("revenue")))
     within = F.when(t.isNull(), F.lit(None).cast("boolean")).otherwise(
@@ -215,7 +215,7 @@ def top_products_per_category(star: Star, k: int = 5) -> DataFrame:
 
 def top_products_per_state(star: Star, k: int = 3) -> DataFrame:
     """The ``k`` best-selling titles among the buyers of each state."""
-    per_user_product = star.fact_sales_items.groupBy("user_id", "product_id").agg(
+    per_user_product = star.items_to_group().groupBy("user_id", "product_id").agg(
         F.sum("discountedtotal").alias("revenue")
     )
     joined = per_user_product.join(star.dim_users.select("user_id", "address_state"), "user_id").join(
@@ -335,7 +335,7 @@ def revenue_by_state(star: Star) -> DataFrame:
 
 def revenue_by_state_month(star: Star) -> DataFrame:
     """Header revenue and sales count per buyer state and calendar month."""
-    per_user_month = star.fact_sales.groupBy("user_id", month_label("transaction_date").alias("year_month")).agg(
+    per_user_month = star.sales_to_group().groupBy("user_id", month_label("transaction_date").alias("year_month")).agg(
         F.sum("discountedtotal").alias("revenue"), F.count(F.lit(1)).alias("sales")
     )
     return (
@@ -374,7 +374,7 @@ def revenue_by_age_band_gender(star: Star) -> DataFrame:
 
 def customer_spend_summary(star: Star) -> DataFrame:
     """Per buyer: orders, revenue, gross value, first and last purchase, mean ticket."""
-    return star.fact_sales.groupBy("user_id").agg(
+    per_user = star.sales_to_group().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("discountedtotal").cast(REVENUE).alias("revenue"),
         F.sum("total").cast(REVENUE).alias("gross"),
@@ -382,13 +382,15 @@ def customer_spend_summary(star: Star) -> DataFrame:
         F.max("transaction_date").alias("last_sale"),
         F.avg("discountedtotal").cast("double").alias("avg_ticket"),
     )
+    return star.known_buyers(per_user)
 
 
 def monthly_cohort_retention(star: Star) -> DataFrame:
     """Buyers of each first-purchase month cohort active k months later."""
-    active = star.fact_sales.select(
+    months = star.sales_to_group().select(
         "user_id", F.trunc(F.col("transaction_date").cast("date"), "month").alias("m")
-    ).distinct()
+    )
+    active = star.known_buyers(months.distinct())
     cohort = active.groupBy("user_id").agg(F.min("m").alias("c"))
     offsets = active.join(cohort, "user_id").select(
         "user_id", "c", F.months_between("m", "c").cast("int").alias("month_offset")
@@ -423,16 +425,20 @@ def rfm_scores(star: Star) -> DataFrame:
 
     A score is ``1 + floor(5 * rank / n)`` where rank counts buyers with a
     strictly better-placed value; equal values share a score. The ranks are
-    distributed prefix counts over distinct values, not a global window.
+    distributed prefix counts over distinct values, not a global window. The
+    per-buyer table is written once and read by all three rankings.
     """
-    sales = star.fact_sales
-    latest = sales.agg(F.max(F.to_date("transaction_date"))).scalar()
-    per_user = sales.groupBy("user_id").agg(
-        F.datediff(latest, F.max(F.to_date("transaction_date"))).alias("recency_days"),
-        F.count(F.lit(1)).alias("frequency"),
-        F.coalesce(F.sum("discountedtotal"), F.lit(0)).cast(REVENUE).alias("monetary"),
-    )
-    n = sales.agg(F.count_distinct("user_id")).scalar()
+    last_days = star.known_buyers(
+        star.sales_to_group().groupBy("user_id").agg(
+            F.max(F.to_date("transaction_date")).alias("last_day"),
+            F.count(F.lit(1)).alias("frequency"),
+            F.coalesce(F.sum("discountedtotal"), F.lit(0)).cast(REVENUE).alias("monetary"),
+        )
+    )
+    last_days = compute_once(last_days)
+    latest = last_days.agg(F.max("last_day")).scalar()
+    per_user = last_days.withColumn("recency_days", F.datediff(latest, "last_day"))
+    n = last_days.agg(F.count(F.lit(1))).scalar()
     scored = count_ranked_before(per_user, "frequency", "__f")
     scored = count_ranked_before(scored, "monetary", "__m")
     scored = count_ranked_before(scored, "recency_days", "__r", descending=True)

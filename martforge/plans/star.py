@@ -196,6 +196,18 @@ class Star:
     fact_sales: DataFrame
     fact_sales_items: DataFrame
 
+    def known_buyers(self, df: DataFrame) -> DataFrame:
+        """Rows of a loaded user; the facts here hold no others."""
+        return df
+
+    def sales_to_group(self) -> DataFrame:
+        """Sales for reports that group by buyer, then join users or call ``known_buyers``."""
+        return self.fact_sales
+
+    def items_to_group(self) -> DataFrame:
+        """Items for reports that group by buyer or product, then drop unknown ones likewise."""
+        return self.fact_sales_items
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_date": self.dim_date,
@@ -206,25 +218,53 @@ class Star:
         }
 
 
-def build_star(raw: RawCollections) -> Star:
-    """Star tables with orphans removed.
+@dataclass(frozen=True)
+class BuiltStar(Star):
+    """A star built from raw documents that also offers its facts before the reference checks.
+
+    A check against users leaves the rows partitioned by user, so grouping by user after it
+    would put a very active buyer's rows into one task. Grouping first reduces them before
+    the shuffle, and the check then sees one row per buyer.
+    """
+
+    user_ids: DataFrame
+    unchecked_sales: DataFrame
+    unchecked_items: DataFrame
+
+    def known_buyers(self, df: DataFrame) -> DataFrame:
+        return keep_known(df, self.user_ids, "user_id", "id")
+
+    def sales_to_group(self) -> DataFrame:
+        return self.unchecked_sales
+
+    def items_to_group(self) -> DataFrame:
+        return self.unchecked_items
+
+
+def build_star(raw: RawCollections, first: DataFrame | None = None) -> BuiltStar:
+    """Star tables with orphans removed; ``first`` gives the first carts if they are stored already.
 
     Sales keep only known users. Items come from the same validated carts, so
-    their sale exists and its user is known by construction; only the product
-    reference needs a semi join. The calendar spans all valid sales, unknown
-    users included, as the builder defines it.
+    their sale exists; they keep known users and products. Lines are merged while
+    the rows still lie by cart, before any check. The calendar spans all valid
+    sales, unknown users included, as the builder defines it.
     """
-    users = star_dim_users(raw.users)
-    products = star_dim_products(raw.products)
-    first = first_carts(raw.carts)
-    valid = first.where(F.col("userId").isNotNull() & F.col("ts").isNotNull())
-    dim_date = calendar(sales_rows(first))
+    first = first_carts(raw.carts) if first is None else first
+    sales = sales_rows(first)
+    items = item_rows(first.where(F.col("ts").isNotNull()))
     # Dimension keys are exactly the non-null raw ids, so the semi joins read
     # only the id column of the raw collections.
-    kept = keep_known(valid, raw.users, "userId", "id")
-    sales = sales_rows(kept)
-    items = keep_known(item_rows(kept), raw.products, "product_id", "id")
-    return Star(dim_date, users, products, sales, items)
+    users, products = raw.users.select("id"), raw.products.select("id")
+    return BuiltStar(
+        dim_date=calendar(sales),
+        dim_users=star_dim_users(raw.users),
+        dim_products=star_dim_products(raw.products),
+        fact_sales=keep_known(sales, users, "user_id", "id"),
+        fact_sales_items=keep_known(keep_known(items, users, "user_id", "id"), products, "product_id", "id"),
+        user_ids=users,
+        unchecked_sales=sales,
+        unchecked_items=items,
+    )
 
 
 # ---------------------------------------------------------------- reference SQL
