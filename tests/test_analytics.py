@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from martforge.plans import baskets, learning, reports
-from martforge.plans.star import build_star
+from martforge.plans.star import Star, build_star
 from martforge.sources.collections import read_raw
 
 
@@ -200,3 +200,14 @@ def test_models_reach_held_out_accuracy(spark):
     assert len(rev) >= 500
     assert sum(r.rating == r.predicted for r in rev) / len(rev) >= 0.70
     assert sum(abs(r.rating - r.predicted) for r in rev) / len(rev) <= 0.6
+
+
+def test_forecast_learns_weekdays_and_months_from_all_days(spark):
+    days = "explode(sequence(date'2023-12-01', date'2025-11-30')) as d"
+    revenue = "100 + if(dayofweek(d) = 7, 20, 0) + if(month(d) = 12, 50, 0)"
+    sales = spark.range(1).selectExpr(days).unionByName(spark.sql("select date'1970-08-23' as d"))
+    sales = sales.selectExpr("cast(d as timestamp_ntz) as transaction_date", f"if(year(d) = 1970, 9999, {revenue}) as discountedtotal")
+    got = learning.daily_revenue_forecast(Star(None, None, None, sales, None)).collect()
+    assert [str(r.full_date) for r in (got[0], got[-1])] == ["2025-12-01", "2025-12-28"]
+    for r in got:
+        assert r.forecast_revenue == pytest.approx(170 if r.full_date.weekday() == 5 else 150, abs=1)
