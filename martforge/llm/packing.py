@@ -12,6 +12,7 @@ a block that are not well filled are packed again with the next block.
 from __future__ import annotations
 
 import base64
+import json
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
@@ -38,10 +39,18 @@ PIECE_SCHEMA = "doc_id long, start long, length long, ids binary, doc_tokens lon
 
 @lru_cache(maxsize=2)
 def load_encoding(path: str) -> tiktoken.Encoding:
-    """A byte-level BPE vocabulary from its rank file (a base64 token and its id on each line)."""
+    """A byte-level BPE vocabulary from its rank file (a base64 token and its id on each line).
+
+    Tokens added to the vocabulary, such as an end-of-text mark, are listed in the tokenizer
+    definition of the same name (``.json``); a vocabulary without that file has none.
+    """
     with open(path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+    added, definition = {}, os.path.splitext(path)[0] + ".json"
+    if os.path.exists(definition):
+        with open(definition, encoding="utf-8") as file:
+            added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
 
 
 class OpenWindows:
@@ -130,7 +139,7 @@ def _pack(path: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBa
 
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+                ids = np.array([*encoding.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
                 pieces += [(doc_id, at, ids[at : at + window], len(ids)) for at in range(0, len(ids), window)]
                 held += len(ids)
                 if held >= BLOCK_TOKENS:
@@ -144,8 +153,8 @@ def pack_documents(documents: DataFrame, rank_file: str, window: int = WINDOW, e
     """Cut and pack all documents into sequences of at most ``window`` tokens.
 
     Needs ``doc_id`` and ``text``; other columns are ignored. Each document is its
-    token ids followed by ``end_id``, so null and empty texts are one token. Special
-    tokens spelled out in a text are ordinary text. Returns one row per piece:
+    token ids followed by ``end_id``, so null and empty texts are one token. An added
+    token spelled out in a text is that one token. Returns one row per piece:
     ``doc_id``, ``start`` (tokens of the document before it), ``length``, ``ids``
     (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and ``offset``
     in that sequence. Repeated rows are packed as often as they occur.

@@ -113,6 +113,8 @@ def test_licenses(spark):
 
 
 def test_packing(spark, texts):
+    # Made-up texts that spell out the vocabulary's added token.
+    texts = [*texts, (14, "one text  <|endoftext|>\n next<|endoftext|><|endoftext|>"), (15, "<|endoftext|"), (16, "<|endoftext|>")]
     rows = pack_documents(spark.createDataFrame(texts, SCHEMA).coalesce(1), default_rank_file()).collect()
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     pieces, sequences = defaultdict(list), defaultdict(list)
