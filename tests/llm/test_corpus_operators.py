@@ -100,6 +100,15 @@ def test_fuzzy_lines(spark):
     assert deduplicate_lines(documents.limit(0)).count() == 0
 
 
+def test_fuzzy_lines_finds_short_near_copies(spark):
+    # Made-up lines of 5 to 30 words; each has a copy with one letter changed in every twentieth.
+    lines = [" ".join(sentence(1000 + i, 5 + i % 26)) for i in range(520)]
+    copies = ["".join("x" if at % 20 == 10 else c for at, c in enumerate(line)) for line in lines]
+    documents = spark.createDataFrame(list(enumerate(lines + copies)), SCHEMA)
+    removed = {r.doc_id for r in deduplicate_lines(documents).where("n_removed > 0").collect()}
+    assert not removed & set(range(520)) and len(removed) >= 0.97 * 520
+
+
 def test_licenses(spark):
     rows = [
         "Released under the MIT License.", "GNU Lesser General Public License, version 2.1 or any later version", None, "",
