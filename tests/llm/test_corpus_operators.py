@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from martforge.llm.components import connected_components
 from martforge.llm.decontamination import find_passages
-from martforge.llm.fuzzy_lines import deduplicate_lines
+from martforge.llm.fuzzy_lines import deduplicate_lines, nearly_equal
 from martforge.llm.licenses import scan_licenses
 from martforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from martforge.llm.packing import best_fit_decreasing, default_rank_file, pack_documents
@@ -109,6 +109,18 @@ def test_fuzzy_lines_finds_short_near_copies(spark):
     assert not removed & set(range(520)) and len(removed) >= 0.97 * 520
 
 
+def test_long_lines_with_shifted_text(spark):
+    text, more = " ".join(sentence(10, 2500))[:10_000], " ".join(sentence(11, 100))
+    cases = [
+        (more[:110] + text, True), (text[:5000] + more[:300] + text[5000:], True), (text[900:], True), (text[:3000] + text[3900:], True),
+        (more[:400] + text[:6000] + text[6300:] + more[:200], True), (text[1300:], False), (" ".join(sentence(12, 2500))[:10_000], False), (text[::-1], False),
+    ]
+    pairs = spark.createDataFrame([(i, text, other) for i, (other, _) in enumerate(cases)], "i int, a string, b string")
+    for a, b in ("ab", "ba"):
+        found = pairs.select("i", nearly_equal(F.col(a), F.col(b), 0.9).alias("near")).orderBy("i").collect()
+        assert [r.near for r in found] == [near for _, near in cases]
+
+
 def test_licenses(spark):
     rows = [
         "Released under the MIT License.", "GNU Lesser General Public License, version 2.1 or any later version", None, "",
