@@ -109,6 +109,19 @@ def test_fuzzy_lines_finds_short_near_copies(spark):
     assert not removed & set(range(520)) and len(removed) >= 0.97 * 520
 
 
+def test_fuzzy_lines_built_on_a_template(spark):
+    # Made-up lines of 20 words that share 14; every tenth has a copy with one letter more.
+    template, rows = sentence(9, 20), []
+    for i in range(5000):
+        r = random.Random(i)
+        own = dict(zip(r.sample(range(20), 6), ["".join(r.choices("fghijklmnop", k=8)) for _ in range(6)], strict=True))
+        rows.append(" ".join(own.get(at, word) for at, word in enumerate(template)))
+    copies = [line.replace(" ", " q", 1) for line in rows[::10]]
+    documents = spark.createDataFrame(list(enumerate(rows + copies)), SCHEMA)
+    removed = {r.doc_id for r in deduplicate_lines(documents).where("n_removed > 0").collect()}
+    assert not removed & set(range(5000)) and len(removed) >= 0.97 * 500
+
+
 def test_long_lines_with_shifted_text(spark):
     text, more = " ".join(sentence(10, 2500))[:10_000], " ".join(sentence(11, 100))
     cases = [
