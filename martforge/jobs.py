@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from martforge.functions import date_key, parse_transaction_ts
 from martforge.plans import baskets, learning, quality, reports, snowflake, star, warehouse
 from martforge.session import run_folder, use_utc
-from martforge.sources.collections import read_raw, read_updates
+from martforge.sources.collections import read_clean, read_raw, read_updates
 from martforge.sources.store import TableStore
 from martforge.streaming import documents as streams
 
@@ -244,6 +244,17 @@ def snowflake_rebuild(spark: SparkSession, raw_dir: str) -> DataFrame:
     return snowflake.rebuild_snowflake(_raw(spark, raw_dir), store)
 
 
+def snowflake_publish_clean(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Rebuild and publish the snowflake twice from a delivery without key defects.
+
+    The second run replaces what the first published and adds nothing.
+    """
+    use_utc(spark)
+    store = TableStore(spark, run_folder(spark, "snowflake-clean"))
+    snowflake.rebuild_snowflake(read_clean(spark, raw_dir), store)
+    return snowflake.publish_summary(snowflake.rebuild_snowflake(read_clean(spark, raw_dir), store), store)
+
+
 # ---------------------------------------------------------------- star loads
 
 
@@ -307,10 +318,7 @@ def star_load_restart(spark: SparkSession, raw_dir: str, stop_after: int = 2) ->
 def star_upsert_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Load the base delivery, then let the update delivery replace rows by key."""
     store, _, _ = _load(spark, raw_dir, "star-upsert")
-    raw = _raw(spark, raw_dir)
-    updates = read_updates(spark, raw_dir)
-    incoming = warehouse.upsert_incoming(store, raw, updates)
-    return warehouse.upsert_star(spark, store, incoming)
+    return warehouse.upsert_star(spark, store, warehouse.upsert_incoming(store, read_updates(spark, raw_dir)))
 
 
 # ---------------------------------------------------------------- dates and content rules

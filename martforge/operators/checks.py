@@ -39,3 +39,12 @@ def check_table(rows: Iterable[tuple[str, str, DataFrame]], name_col: str = "che
         one = counted.select(F.lit(table).alias("table_name"), F.lit(name).alias(name_col), "violations")
         out = one if out is None else out.unionByName(one)
     return out
+
+
+def row_counts(tables: dict[str, DataFrame]) -> dict[str, int]:
+    """Rows of several tables, counted by one job from their files' footers."""
+    parts = [df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(name).alias("name"), "n") for name, df in tables.items()]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.unionByName(part)
+    return {r["name"]: r["n"] for r in counted.collect()}

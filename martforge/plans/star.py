@@ -241,9 +241,11 @@ class BuiltStar(Star):
         return self.unchecked_items
 
 
-def build_star(raw: RawCollections, first: DataFrame | None = None) -> BuiltStar:
+def build_star(raw: RawCollections, first: DataFrame | None = None, known: RawCollections | None = None) -> BuiltStar:
     """Star tables with orphans removed; ``first`` gives the first carts if they are stored already.
 
+    ``known`` holds the documents whose ids facts may refer to, by default those of ``raw``.
+
     Sales keep only known users. Items come from the same validated carts, so
     their sale exists; they keep known users and products. Lines are merged while
     the rows still lie by cart, before any check. The calendar spans all valid
@@ -254,7 +256,8 @@ def build_star(raw: RawCollections, first: DataFrame | None = None) -> BuiltStar
     items = item_rows(first.where(F.col("ts").isNotNull()))
     # Dimension keys are exactly the non-null raw ids, so the semi joins read
     # only the id column of the raw collections.
-    users, products = raw.users.select("id"), raw.products.select("id")
+    known = known or raw
+    users, products = known.users.select("id"), known.products.select("id")
     return BuiltStar(
         dim_date=calendar(sales),
         dim_users=star_dim_users(raw.users),

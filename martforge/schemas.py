@@ -55,6 +55,9 @@ RAW_SCHEMAS: dict[str, str] = {
     "raw_products": RAW_PRODUCTS_DDL,
     "raw_carts": RAW_CARTS_DDL,
     "cart_updates": RAW_CARTS_DDL,
+    "clean_users": RAW_USERS_DDL,
+    "clean_products": RAW_PRODUCTS_DDL,
+    "clean_carts": RAW_CARTS_DDL,
 }
 
 
@@ -72,6 +75,10 @@ class TableSpec:
     required: tuple[str, ...] = ()
     # column -> (parent table, parent key)
     foreign_keys: dict[str, tuple[str, str]] = field(default_factory=dict)
+    # rows with one value of this column are stored together
+    cluster_by: str | None = None
+    # order of rows and files within that
+    sort_by: tuple[str, ...] = ()
 
     @property
     def schema(self) -> T.StructType:
@@ -133,6 +140,8 @@ FACT_SALES = TableSpec(
     "sale_id",
     required=("user_id", "date_id"),
     foreign_keys={"user_id": ("dim_users", "user_id"), "date_id": ("dim_date", "date_id")},
+    cluster_by="user_id",
+    sort_by=("date_id", "user_id"),
 )
 
 FACT_SALES_ITEMS = TableSpec(
@@ -146,6 +155,8 @@ FACT_SALES_ITEMS = TableSpec(
         "sale_id": ("fact_sales", "sale_id"),
         "product_id": ("dim_products", "product_id"),
     },
+    cluster_by="user_id",
+    sort_by=("product_id", "sale_id"),
 )
 
 # Load order: parents before children.

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martforge.schemas import raw_schema
 
@@ -55,3 +56,12 @@ def read_updates(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawC
         products,
         read_collection(spark, folder, "cart_updates", fmt),
     )
+
+
+def read_clean(spark: SparkSession, folder: str, fmt: str = "parquet") -> RawCollections:
+    """A delivery without repeated or null ids, whose documents come in order of ``id`` and have no ``_id``."""
+
+    def read(name: str) -> DataFrame:
+        return read_collection(spark, folder, name, fmt).withColumn("_id", F.format_string("%024x", "id"))
+
+    return RawCollections(read("clean_users"), read("clean_products"), read("clean_carts"))

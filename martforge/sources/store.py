@@ -1,178 +1,119 @@
-"""A folder of Parquet tables with atomic publishing.
+"""Warehouse tables in Spark's catalog.
 
-Plain Parquet has no transactions, so the store gives two guarantees with
-file-system renames, which are atomic on HDFS and local disks:
-
-* an append is written to a hidden staging folder of the table and renamed
-  into place, so readers see all of its files or none (``_`` folders are
-  ignored by Spark's file listing);
-* replacing several tables writes each new table to a fresh version folder and
-  then publishes one immutable, numbered pointer file naming the current
-  version of every table, so they switch together.
-
-A run interrupted at any point leaves only hidden folders behind; the next run
-starts from the last published state.
+A store is one database. Rows are kept in Parquet tables that Spark's own writers fill;
+readers see each table as a view. Loads append to the table behind a view. A rebuild writes
+new tables first and then points the views at them, so readers never see a half-built one.
+Earlier tables stay until somebody drops them.
 """
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-_POINTERS = "_pointers"
+from martforge.schemas import TableSpec
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        jvm = spark.sparkContext._jvm
-        self._Path = jvm.org.apache.hadoop.fs.Path
-        self._fs = self._Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    # ------------------------------------------------------------ file system
-    def _p(self, path: str):
-        return self._Path(path)
-
-    def _exists(self, path: str) -> bool:
-        return self._fs.exists(self._p(path))
-
-    def _list(self, path: str) -> list[str]:
-        if not self._exists(path):
-            return []
-        return sorted(s.getPath().getName() for s in self._fs.listStatus(self._p(path)))
-
-    def _rename(self, src: str, dst: str) -> None:
-        self._fs.mkdirs(self._p(dst).getParent())
-        if not self._fs.rename(self._p(src), self._p(dst)):
-            raise OSError(f"could not rename {src} to {dst}")
-
-    def _write_text(self, path: str, text: str) -> None:
-        tmp = f"{path.rsplit('/', 1)[0]}/_tmp-{uuid.uuid4().hex}"
-        out = self._fs.create(self._p(tmp), False)
-        out.write(bytearray(text.encode("utf-8")))
-        out.close()
-        self._rename(tmp, path)
-
-    def _read_text(self, path: str) -> str:
-        stream = self._fs.open(self._p(path))
-        try:
-            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
+    """The tables of one warehouse, a database at ``root``.
 
-    # ------------------------------------------------------------ versions
-    def _pointer(self) -> dict[str, str]:
-        names = [n for n in self._list(f"{self.root}/{_POINTERS}") if n.endswith(".json")]
-        if not names:
-            return {}
-        return json.loads(self._read_text(f"{self.root}/{_POINTERS}/{names[-1]}"))
+    Tables clustered by a key are spread over ``slots`` folders.
+    """
 
-    def _publish(self, versions: dict[str, str]) -> None:
-        names = [n for n in self._list(f"{self.root}/{_POINTERS}") if n.endswith(".json")]
-        nxt = int(names[-1].split(".")[0]) + 1 if names else 1
-        self._fs.mkdirs(self._p(f"{self.root}/{_POINTERS}"))
-        self._write_text(f"{self.root}/{_POINTERS}/{nxt:08d}.json", json.dumps(versions, sort_keys=True))
+    def __init__(self, spark: SparkSession, root: str, slots: int = 16):
+        self.spark = spark
+        self.slots = slots
+        self.database = "_".join(re.findall(r"\w+", root)[-3:]).lower()
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{root}'")
+
+    def _path(self, name: str) -> str:
+        return f"{self.database}.{name}"
 
+    # ------------------------------------------------------------ reading
     def tables(self) -> list[str]:
-        return sorted(self._pointer())
-
-    def exists(self, name: str) -> bool:
-        return name in self._pointer()
-
-    def _version_dir(self, name: str) -> str:
-        return f"{self.root}/{name}/{self._pointer()[name]}"
-
-    # ------------------------------------------------------------ tables
-    def create(self, schemas: dict[str, T.StructType]) -> None:
-        """Create the named tables (empty) if they are absent; one published change."""
-        current = self._pointer()
-        missing = {n: s for n, s in schemas.items() if n not in current}
-        if not missing:
-            return
-        for name, schema in missing.items():
-            version = f"v-{uuid.uuid4().hex[:12]}"
-            self._fs.mkdirs(self._p(f"{self.root}/{name}/{version}"))
-            self._write_text(f"{self.root}/{name}/{version}/_schema.json", schema.json())
-            current[name] = version
-        self._publish(current)
-
-    def schema(self, name: str) -> T.StructType:
-        return T.StructType.fromJson(json.loads(self._read_text(f"{self._version_dir(name)}/_schema.json")))
+        """Names of the current tables."""
+        return sorted(r.viewName for r in self.spark.sql(f"SHOW VIEWS IN {self.database}").collect() if not r.isTemporary)
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of a table (every committed batch of its current version)."""
-        vdir = self._version_dir(name)
-        schema = self.schema(name)
-        batches = [f"{vdir}/{b}" for b in self._list(vdir) if b.startswith("batch-")]
-        if not batches:
-            return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).parquet(*batches)
-
-    def stage(self, name: str, df: DataFrame, partition_by: str | None = None) -> str:
-        """Write ``df`` to a hidden staging folder of the table; returns the folder."""
-        staging = f"{self._version_dir(name)}/_staging-{uuid.uuid4().hex[:12]}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(staging)
-        return staging
-
-    def read_staged(self, name: str, folder: str) -> DataFrame:
-        if not self._exists(folder):
-            return self.spark.createDataFrame([], self.schema(name))
-        return self.spark.read.schema(self.schema(name)).parquet(folder)
-
-    def commit(self, name: str, staging: str, folder: str | None = None) -> None:
-        """Make a staged batch visible with one rename, then drop the rest of the staging folder.
-
-        ``folder`` is the part of the staging folder to publish (all of it by default).
-        """
-        batch = staging.rsplit("/", 1)[1].replace("_staging-", "batch-")
-        source = folder or staging
-        if self._exists(source):
-            self._rename(source, f"{self._version_dir(name)}/{batch}")
-        if self._exists(staging):
-            self._fs.delete(self._p(staging), True)
+        """The current rows of a table."""
+        return self.spark.table(self._path(name))
+
+    def stored(self, name: str) -> DataFrame:
+        """The current rows with the ``slot`` that each is stored in, for a clustered table."""
+        return self.spark.table(self._path(self._table_behind(name)))
+
+    def slot_of(self, key: str | Column) -> Column:
+        """The slot that holds all rows of a key."""
+        return F.pmod(F.xxhash64(key), F.lit(self.slots)).cast("int")
 
-    def append(self, name: str, df: DataFrame) -> None:
-        self.commit(name, self.stage(name, df))
+    def sql(self, text: str) -> DataFrame:
+        """Run Spark SQL in which the tables go by their names."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.catalog.setCurrentDatabase(self.database)
+        try:
+            return self.spark.sql(text)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
 
-    def replace(self, tables: dict[str, DataFrame]) -> None:
-        """Write new versions of ``tables`` and switch to all of them at once.
+    # ------------------------------------------------------------ writing
+    def _table_behind(self, name: str) -> str:
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self._path(name)} ('stored_in')").first().value
 
-        The new contents are fully written before the switch, so a table may be
-        rebuilt from its own current rows.
+    def _arranged(self, df: DataFrame, spec: TableSpec | None) -> DataFrame:
+        """Rows in the order in which ``spec`` wants them stored.
+
+        A slot's rows are split over files by the sort columns, so a very active key is
+        split too, and Parquet's statistics skip files and row groups for filters on them.
         """
-        current = self._pointer()
-        for name, df in tables.items():
-            version = f"v-{uuid.uuid4().hex[:12]}"
-            vdir = f"{self.root}/{name}/{version}"
-            df.write.mode("errorifexists").parquet(f"{vdir}/batch-{uuid.uuid4().hex[:12]}")
-            self._write_text(f"{vdir}/_schema.json", df.schema.json())
-            current[name] = version
-        self._publish(current)
+        if spec is None or not spec.cluster_by:
+            return df
+        slotted = df.withColumn("slot", self.slot_of(spec.cluster_by))
+        return slotted.repartitionByRange("slot", *spec.sort_by).sortWithinPartitions("slot", *spec.sort_by)
 
-    def reset(self) -> None:
-        """Publish an empty set of tables, before a full rebuild.
+    def write(self, tables: dict[str, DataFrame], specs: dict[str, TableSpec] | None = None) -> dict[str, str]:
+        """Write new tables that readers do not see yet, and return where each is.
 
-        Earlier versions stay on disk (they are not this run's files); only the
-        published pointer changes, so readers switch at once.
+        They may be built from the current ones. ``publish`` or ``discard`` them next;
+        ``self.spark.table`` reads them until then.
         """
-        self._publish({})
+        written = {}
+        for name, df in tables.items():
+            spec = (specs or {}).get(name)
+            written[name] = self._path(f"{name}_{uuid.uuid4().hex[:8]}")
+            writer = self._arranged(df, spec).write.format("parquet")
+            (writer.partitionBy("slot") if spec is not None and spec.cluster_by else writer).saveAsTable(written[name])
+        return written
+
+    def publish(self, written: dict[str, str]) -> None:
+        """Show written tables to readers in place of the current ones."""
+        for name, table in written.items():
+            columns = ", ".join(f"`{c}`" for c in self.spark.table(table).columns if c != "slot")
+            kept_in = table.split(".")[1]
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self._path(name)} TBLPROPERTIES ('stored_in' = '{kept_in}') AS SELECT {columns} FROM {table}")
+
+    def discard(self, written: dict[str, str]) -> None:
+        """Drop tables that this run wrote and did not publish."""
+        for table in written.values():
+            self.spark.sql(f"DROP TABLE {table}")
+
+    def replace(self, tables: dict[str, DataFrame], specs: dict[str, TableSpec] | None = None) -> None:
+        """Write new tables, then switch to all of them."""
+        self.publish(self.write(tables, specs))
+
+    def create(self, specs: list[TableSpec] | tuple[TableSpec, ...]) -> None:
+        """Create the tables that are absent, empty."""
+        have = self.tables()
+        absent = {s.name: s for s in specs if s.name not in have}
+        self.replace({n: self.spark.createDataFrame([], s.schema) for n, s in absent.items()}, absent)
+
+    def append(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> None:
+        """Add rows to a table; they become visible when all are written."""
+        self._arranged(df, spec).write.insertInto(self._path(self._table_behind(name)))
 
-    def register_views(self, prefix: str = "") -> list[str]:
-        """Register every current table as a temporary view (``prefix`` + name)."""
-        names = []
+    def reset(self) -> None:
+        """Withdraw all tables from readers, before a rebuild from nothing."""
         for name in self.tables():
-            self.read(name).createOrReplaceTempView(f"{prefix}{name}")
-            names.append(f"{prefix}{name}")
-        return names
-
-    def sql(self, text: str) -> DataFrame:
-        """Run Spark SQL over the current tables, registered as views under their names."""
-        self.register_views()
-        return self.spark.sql(text)
+            self.spark.sql(f"DROP VIEW {self._path(name)}")

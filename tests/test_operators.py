@@ -62,9 +62,12 @@ def test_store_publish_reset_and_sql(spark):
     store.replace({"t1": a, "t2": a})
     store.append("t1", spark.createDataFrame([(2, "y")], "k long, v string"))
     assert store.sql("SELECT count(*) AS n FROM t1").first().n == 2
-    staging = store.stage("t2", spark.createDataFrame([(3, "z")], "k long, v string"))
+    written = store.write({"t2": store.read("t2").unionByName(spark.createDataFrame([(3, "z")], "k long, v string"))})
     assert store.read("t2").count() == 1
-    store.commit("t2", staging)
+    store.publish(written)
     assert store.read("t2").count() == 2
+    unwanted = store.write({"t2": a})
+    store.discard(unwanted)
+    assert store.read("t2").count() == 2 and not spark.catalog.tableExists(unwanted["t2"])
     store.reset()
     assert store.tables() == []
