@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from martforge.functions import date_key, parse_transaction_ts
 from martforge.plans import baskets, learning, quality, reports, snowflake, star, warehouse
+from martforge.schemas import STAR_SPECS
 from martforge.session import run_folder, use_utc
 from martforge.sources.collections import read_clean, read_raw, read_updates
 from martforge.sources.store import TableStore
@@ -385,9 +386,8 @@ def user_identity_clusters(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def _stream_paths(raw_dir: str, *names: str) -> list[str]:
-    # A one-alternative glob matches the delivery whether it is a file or a folder
-    # of files (a plain file path is not accepted by the file stream source).
-    return [f"{raw_dir.rstrip('/')}/{{{n}.parquet}}" for n in names]
+    # A glob of all deliveries makes them one source, whether each is a file or a folder of files.
+    return [f"{raw_dir.rstrip('/')}/{{{','.join(names)}}}.parquet"]
 
 
 def stream_cart_facts(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,10 +402,39 @@ def stream_revenue_daily(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Daily sales and revenue maintained over the cart stream, late documents included."""
     use_utc(spark)
     root = run_folder(spark, "stream-daily")
-    streams.run_daily_revenue(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    streams.run_cart_facts(spark, _stream_paths(raw_dir, "raw_carts", "cart_updates"), root)
+    return streams.daily_revenue(spark, root)
+
+
+def stream_revenue_daily_restart(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Daily revenue from a cart stream that stops after its first file and is started again."""
+    use_utc(spark)
+    root, paths = run_folder(spark, "stream-restart"), _stream_paths(raw_dir, "raw_carts", "cart_updates")
+    try:
+        streams.run_cart_facts(spark, paths, root, max_files=1, stop_before=1)
+    except streams.StreamStopped:
+        streams.run_cart_facts(spark, paths, root)
     return streams.daily_revenue(spark, root)
 
 
+def stream_warehouse_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Item fact of a star warehouse fed by three document streams, in any order of arrival.
+
+    The streams take in what is there; then all five tables are published together.
+    """
+    use_utc(spark)
+    root = run_folder(spark, "stream-warehouse")
+    paths = {
+        "users": _stream_paths(raw_dir, "raw_users", "user_updates"),
+        "products": _stream_paths(raw_dir, "raw_products"),
+        "carts": _stream_paths(raw_dir, "raw_carts", "cart_updates"),
+    }
+    streams.run_warehouse(spark, paths, f"{root}/streams")
+    store = TableStore(spark, f"{root}/warehouse")
+    store.replace(streams.current_warehouse(spark, f"{root}/streams").tables(), STAR_SPECS)
+    return store.read("fact_sales_items")
+
+
 def stream_invalid_dates_monitor(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Documents and unparseable sale times per hour of arrival."""
     use_utc(spark)

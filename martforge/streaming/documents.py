@@ -1,33 +1,33 @@
 """Incremental processing of document streams.
 
 Documents arrive as Parquet files in any order. Stateful work (first copy per
-cart id, latest profile per user id, counts per arrival hour) is a streaming
+id, latest profile per user id, counts per arrival hour) is a streaming
 aggregation whose state lives in Spark's state store under the query's
 checkpoint, so a restarted query resumes exactly where it stopped.
 
 Sinks are ``foreachBatch`` writers of a change log: every micro-batch writes
 the rows it changed to a folder named after its batch id, in overwrite mode.
 A batch replayed after a failure rewrites the same folder, so nothing is lost
-or doubled. The current table is the latest logged row per key.
-
-Daily revenue needs to take back what a replaced cart contributed. A per-id
-``applyInPandasWithState`` keeps the current winner's contribution in the
-state store and emits signed deltas, so no micro-batch has to look anything
-up in the log, and a late document updates an old day however late it
-arrives. For large state, use the RocksDB state store provider.
+or doubled. The current table is the latest logged row per key, so a late
+document takes the place of what counted before, however late it arrives.
+For large state, use the RocksDB state store provider.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions import parse_transaction_ts
-from martforge.plans.star import sales_rows, user_rows
+from martforge.plans.star import Star, build_star, sales_rows, user_rows
 from martforge.schemas import raw_schema
+from martforge.sources.collections import RawCollections
+
 
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -51,17 +51,34 @@ def ingest_ts(id_col: str = "_id") -> Column:
     return F.timestamp_add("SECOND", seconds, _epoch_ntz())
 
 
-def _run(query_df: DataFrame, mode: str, sink, checkpoint: str) -> None:
-    q = (
-        query_df.writeStream.outputMode(mode)
-        .foreachBatch(sink)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+class StreamStopped(RuntimeError):
+    """Raised by a stream that was told to stop before one of its micro-batches."""
+
+
+def _start(query_df: DataFrame, mode: str, sink, checkpoint: str, stop_before: int | None = None) -> StreamingQuery:
+    """Start a query over all documents that are there now; ``stop_before`` rehearses a restart."""
+
+    def guarded(batch: DataFrame, batch_id: int) -> None:
+        if stop_before is not None and batch_id >= stop_before:
+            raise StreamStopped(f"stopped before micro-batch {batch_id}")
+        sink(batch, batch_id)
+
+    writer = query_df.writeStream.outputMode(mode).foreachBatch(guarded).option("checkpointLocation", checkpoint)
+    return writer.trigger(availableNow=True).start()
+
+
+def _finish(*queries: StreamingQuery) -> None:
+    for q in queries:
+        try:
+            q.awaitTermination()
+        except StreamingQueryException as error:
+            if StreamStopped.__name__ in str(error):
+                raise StreamStopped(str(error).splitlines()[0]) from None
+            raise
+
+
+def _run(query_df: DataFrame, mode: str, sink, checkpoint: str, stop_before: int | None = None) -> None:
+    _finish(_start(query_df, mode, sink, checkpoint, stop_before))
 
 
 def _batch_writer(log: str):
@@ -86,115 +103,38 @@ def latest_logged(spark: SparkSession, log: str, key: str) -> DataFrame:
 # ---------------------------------------------------------------- carts
 
 
-def _first_copy_state(docs: DataFrame) -> DataFrame:
-    body = F.struct(*[F.col(c) for c in docs.columns])
+def _first_copies(docs: DataFrame, *columns: str | Column) -> DataFrame:
+    """State per non-null id: ``columns`` of the document with the smallest ``_id`` so far."""
+    body = F.struct("_id", "id", *columns)
     return docs.where(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(body, F.col("_id")).alias("doc"))
 
 
-def _sale(doc: DataFrame) -> DataFrame:
-    first = doc.select("doc.*").withColumn("ts", parse_transaction_ts("transaction_date"))
-    return sales_rows(first)
+def _logged_copies(spark: SparkSession, log: str) -> DataFrame:
+    return latest_logged(spark, log, "id").select("doc.*")
 
 
-def run_cart_facts(spark: SparkSession, paths: Sequence[str], root: str) -> None:
-    """Maintain the first copy (smallest ``_id``) per cart id as a change log."""
-    docs = document_stream(spark, paths, raw_schema("raw_carts"))
-    _run(_first_copy_state(docs), "update", _batch_writer(f"{root}/first_copies"), f"{root}/_checkpoint")
+def run_cart_facts(
+    spark: SparkSession, paths: Sequence[str], root: str, max_files: int | None = None, stop_before: int | None = None
+) -> None:
+    """Maintain the header of the first copy (smallest ``_id``) per cart id as a change log."""
+    docs = document_stream(spark, paths, raw_schema("raw_carts"), max_files)
+    header = ("userId", "total", "discountedTotal", "totalProducts", "totalQuantity", parse_transaction_ts("transaction_date").alias("ts"))
+    _run(_first_copies(docs, *header), "update", _batch_writer(f"{root}/first_copies"), f"{root}/_checkpoint", stop_before)
 
 
 def cart_facts(spark: SparkSession, root: str) -> DataFrame:
     """The sales fact as maintained by the stream: valid first copies."""
-    return _sale(latest_logged(spark, f"{root}/first_copies", "id"))
-
-
-_SALE_STATE = "first_id string, valid boolean, day int, cents long"
-_SALE_DELTA = "day int, sales long, cents long, priced long"
-
-
-def _sale_deltas(key, batches, state):
-    """Per cart id: keep the smallest ``_id`` seen so far and emit what its change does to daily totals.
-
-    Runs per id inside Spark's state store; a document that loses to a
-    smaller ``_id`` changes nothing, a winner retracts the previous winner's
-    contribution (if it counted) and adds its own (if it counts).
-    """
-    import pandas as pd
-
-    best = None
-    for pdf in batches:
-        row = pdf.iloc[int(pdf["_id"].values.argmin())]
-        if best is None or row["_id"] < best["_id"]:
-            best = row
-    days, sales, cents, priced = [], [], [], []
-    if state.exists:
-        first_id, valid, day, old_cents = state.get
-        if best["_id"] >= first_id:
-            return
-        if valid:
-            days.append(day)
-            sales.append(-1)
-            cents.append(None if old_cents is None else -old_cents)
-            priced.append(0 if old_cents is None else -1)
-    valid = bool(best["valid"])
-    new_cents = None if pd.isna(best["cents"]) else int(best["cents"])
-    day = int(best["day"]) if valid else None
-    if valid:
-        days.append(day)
-        sales.append(1)
-        cents.append(new_cents)
-        priced.append(0 if new_cents is None else 1)
-    state.update((best["_id"], valid, day, new_cents))
-    if days:
-        yield pd.DataFrame(
-            {
-                "day": pd.array(days, dtype="int32"),
-                "sales": pd.array(sales, dtype="int64"),
-                "cents": pd.array(cents, dtype="Int64"),
-                "priced": pd.array(priced, dtype="int64"),
-            }
-        )
+    return sales_rows(_logged_copies(spark, f"{root}/first_copies"))
 
 
-def run_daily_revenue(spark: SparkSession, paths: Sequence[str], root: str) -> None:
-    """Maintain daily sales and revenue of the sales fact from a cart stream, late documents included.
+def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Sales and revenue per day of the sales fact that ``run_cart_facts`` maintains.
 
-    Each document is reduced JVM-side to its id, ``_id``, validity, sale day
-    and revenue in cents; a stateful per-id function emits signed deltas, and
-    each micro-batch appends its deltas, summed per day, to a log.
+    A day counts what its carts are worth now: an earlier copy that arrives late corrects
+    the days written before, and a day left without sales is gone.
     """
-    from pyspark.sql.streaming.state import GroupStateTimeout
-
-    docs = document_stream(spark, paths, raw_schema("raw_carts"))
-    ts = parse_transaction_ts("transaction_date")
-    slim = docs.where(F.col("id").isNotNull()).select(
-        "id",
-        "_id",
-        (F.col("userId").isNotNull() & ts.isNotNull()).alias("valid"),
-        F.unix_date(F.to_date(ts)).alias("day"),
-        (F.col("discountedTotal").cast("decimal(15,2)") * 100).cast("long").alias("cents"),
-    )
-    deltas = slim.groupBy("id").applyInPandasWithState(
-        _sale_deltas, _SALE_DELTA, _SALE_STATE, "append", GroupStateTimeout.NoTimeout
-    )
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        per_day = batch.groupBy("day").agg(
-            F.sum("sales").alias("sales"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
-        )
-        _batch_writer(f"{root}/daily_deltas")(per_day, batch_id)
-
-    _run(deltas, "append", sink, f"{root}/_checkpoint")
-
-
-def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Daily sales and revenue, summed from the logged deltas (one row per day with sales)."""
-    agg = read_log(spark, f"{root}/daily_deltas").groupBy("day").agg(
-        F.sum("sales").alias("sales"), F.sum("cents").alias("cents"), F.sum("priced").alias("priced")
-    )
-    revenue = F.when(F.col("priced") > 0, F.col("cents").cast("decimal(25,0)") / 100).cast("decimal(25,2)")
-    return agg.where(F.col("sales") > 0).select(
-        F.date_from_unix_date("day").alias("full_date"), F.col("sales").cast("long"), revenue.alias("revenue")
-    ).orderBy("full_date")
+    days = cart_facts(spark, root).groupBy(F.to_date("transaction_date").alias("full_date"))
+    return days.agg(F.count("*").alias("sales"), F.sum("discountedtotal").cast("decimal(25,2)").alias("revenue")).orderBy("full_date")
 
 
 def run_invalid_dates_monitor(spark: SparkSession, paths: Sequence[str], root: str) -> None:
@@ -256,3 +196,35 @@ def run_user_latest(spark: SparkSession, paths: Sequence[str], root: str) -> Non
 def user_latest(spark: SparkSession, root: str) -> DataFrame:
     docs = latest_logged(spark, f"{root}/latest_users", "id").select("doc.*")
     return user_rows(docs)
+
+
+# ---------------------------------------------------------------- warehouse
+
+#: Collections of the warehouse streams, with the schema of their documents.
+STREAMED = {"users": "raw_users", "products": "raw_products", "carts": "raw_carts"}
+
+
+def run_warehouse(
+    spark: SparkSession, paths: dict[str, Sequence[str]], root: str, max_files: int | None = None, stop_before: int | None = None
+) -> None:
+    """Take in user, product and cart documents, each collection as a stream of its own.
+
+    ``paths`` gives the deliveries of ``users``, ``products`` and ``carts``. Each stream keeps
+    the first copy per id in its state and logs every change. Facts are logged whether or
+    not their user and products are known, and so wait for them.
+    """
+    queries = []
+    for name, schema in STREAMED.items():
+        docs = document_stream(spark, paths[name], raw_schema(schema), max_files)
+        copies = _first_copies(docs, *[c for c in docs.columns if c not in ("_id", "id")])
+        queries.append(_start(copies, "update", _batch_writer(f"{root}/{name}"), f"{root}/_checkpoints/{name}", stop_before))
+    _finish(*queries)
+
+
+def current_warehouse(spark: SparkSession, root: str) -> Star:
+    """The five star tables as of all documents taken in so far.
+
+    A sale shows once its user has arrived, an item once its product has too. A late
+    earlier copy replaces what is shown, or removes it if that copy is invalid.
+    """
+    return build_star(RawCollections(*(_logged_copies(spark, f"{root}/{name}") for name in STREAMED)))

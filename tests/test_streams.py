@@ -1,8 +1,9 @@
 """Streams give the batch result whatever the arrival order of the documents."""
 
+import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans.star import star_fact_sales
+from martforge.plans.star import build_star, star_fact_sales
 from martforge.session import run_folder
 from martforge.streaming import documents as streams
 
@@ -26,8 +27,7 @@ def test_streams_match_batch_definitions(spark, golden_raw):
     assert got == want
     assert {r[0] for r in got} == {100, 101, 102, 103, 105}
 
-    streams.run_daily_revenue(spark, paths, f"{root}/daily")
-    daily = {r.full_date: (r.sales, r.revenue) for r in streams.daily_revenue(spark, f"{root}/daily").collect()}
+    daily = {r.full_date: (r.sales, r.revenue) for r in streams.daily_revenue(spark, f"{root}/facts").collect()}
     expect = {
         r.d: (r.n, r.rev)
         for r in star_fact_sales(golden_raw.carts)
@@ -51,3 +51,38 @@ def test_late_carts_and_monitor(spark, golden_raw):
     late = streams.late_carts(spark, f"{root}/late").collect()
     assert [(r.id, r.transaction_ts.date().isoformat()) for r in late] == [(100, "2020-01-01")]
     assert late[0].lateness_hours > 24
+
+
+def test_stopped_stream_reaches_the_same_days(spark, golden_raw):
+    root = run_folder(spark, "t-stream3")
+    _deliver(spark, golden_raw.carts, f"{root}/in")
+    paths = [f"{root}/in/part*"]
+    with pytest.raises(streams.StreamStopped):
+        streams.run_cart_facts(spark, paths, f"{root}/stopped", max_files=1, stop_before=1)
+    first = streams.daily_revenue(spark, f"{root}/stopped").collect()
+    streams.run_cart_facts(spark, paths, f"{root}/stopped")
+    streams.run_cart_facts(spark, paths, f"{root}/whole")
+    whole = streams.daily_revenue(spark, f"{root}/whole").collect()
+    assert first != whole
+    assert streams.daily_revenue(spark, f"{root}/stopped").collect() == whole
+
+
+def test_facts_wait_for_late_parents(spark, golden_raw):
+    """Carts come first, users and products later, each in two parts with a stop between them."""
+    root = run_folder(spark, "t-stream4")
+    late = {"users": golden_raw.users, "products": golden_raw.products}
+    for name, docs in late.items():  # an empty first delivery
+        docs.limit(0).write.parquet(f"{root}/in/{name}/part0")
+    _deliver(spark, golden_raw.carts, f"{root}/in/carts")
+    paths = {n: [f"{root}/in/{n}/part*"] for n in streams.STREAMED}
+    with pytest.raises(streams.StreamStopped):
+        streams.run_warehouse(spark, paths, f"{root}/run", max_files=1, stop_before=1)
+    streams.run_warehouse(spark, paths, f"{root}/run")
+    waiting = streams.current_warehouse(spark, f"{root}/run")
+    assert waiting.fact_sales.count() == waiting.fact_sales_items.count() == 0
+    for name, docs in late.items():
+        docs.orderBy(F.col("_id").desc()).write.parquet(f"{root}/in/{name}/part1")
+    streams.run_warehouse(spark, paths, f"{root}/run")
+    now, batch = streams.current_warehouse(spark, f"{root}/run").tables(), build_star(golden_raw).tables()
+    for name in batch:
+        assert sorted(map(tuple, now[name].collect())) == sorted(map(tuple, batch[name].collect())), name
