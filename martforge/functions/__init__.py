@@ -3,6 +3,7 @@
 from martforge.functions.dates import (
     date_key,
     day_of_week_name,
+    insert_time,
     is_weekend,
     iso_timestamp_utc,
     month_label,
@@ -17,6 +18,7 @@ __all__ = [
     "date_key",
     "day_of_week_name",
     "fill_blank",
+    "insert_time",
     "is_weekend",
     "iso_timestamp_utc",
     "money",

@@ -161,3 +161,9 @@ def is_weekend(d: Column | str) -> Column:
     """True on Saturday and Sunday (``weekday`` numbers Monday as 0)."""
     c = F.col(d) if isinstance(d, str) else d
     return F.weekday(c) >= 5
+
+
+def insert_time(document_id: str | Column) -> Column:
+    """When a document was inserted: the first 8 hex digits of its ``_id`` as Unix seconds, UTC (timestamp_ntz)."""
+    seconds = F.conv(F.substring(document_id, 1, 8), 16, 10).cast("long")
+    return F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))

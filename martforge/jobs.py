@@ -11,14 +11,16 @@ summary read back from what they wrote.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, parse_transaction_ts
-from martforge.plans import baskets, learning, quality, reports, snowflake, star, warehouse
+from martforge.plans import baskets, content_rule, exports, history, learning, quality, report_refresh, reports, snowflake, star, warehouse
 from martforge.schemas import STAR_SPECS
 from martforge.session import run_folder, use_utc
-from martforge.sources.collections import read_clean, read_raw, read_updates
+from martforge.sources.collections import read_clean, read_collection, read_raw, read_updates
 from martforge.sources.store import TableStore
 from martforge.streaming import documents as streams
 
@@ -322,6 +324,50 @@ def star_upsert_load(spark: SparkSession, raw_dir: str) -> DataFrame:
     return warehouse.upsert_star(spark, store, warehouse.upsert_incoming(store, read_updates(spark, raw_dir)))
 
 
+def star_content_rule_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load both deliveries by the content rule and report what became of the offered rows of each."""
+    store, scratch = _fresh_store(spark, "star-content")
+    first = content_rule.load_by_content(spark, store, _raw(spark, raw_dir), f"{scratch}/1").withColumn("run", F.lit(1))
+    second = content_rule.load_by_content(spark, store, read_updates(spark, raw_dir), f"{scratch}/2").withColumn("run", F.lit(2))
+    both = first.unionByName(second)
+    return both.select("run", *[c for c in both.columns if c != "run"])
+
+
+def revenue_reports_refresh(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Store four revenue reports, upsert the second delivery, and list the groups whose revenue changed."""
+    store, _, _ = _load(spark, raw_dir, "star-reports")
+    report_refresh.save_reports(store)
+    incoming = warehouse.upsert_incoming(store, read_updates(spark, raw_dir))
+    warehouse.upsert_star(spark, store, incoming)
+    return report_refresh.refresh_reports(store, incoming)
+
+
+def user_dimension_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Every version of each user's profile over both deliveries, with its time span."""
+    use_utc(spark)
+    store, _ = _fresh_store(spark, "user-history")
+    for delivery in ("raw_users", "user_updates"):
+        history.load_user_versions(store, read_collection(spark, raw_dir, delivery))
+    return history.user_history(store)
+
+
+def user_data_export(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """All purchases of the users named in the second delivery, from the loaded warehouse."""
+    store, _, _ = _load(spark, raw_dir, "user-export")
+    return exports.purchases_of_users(store, read_updates(spark, raw_dir).users.select(F.col("id").alias("user_id")))
+
+
+def masked_warehouse_copy(spark: SparkSession, raw_dir: str, key: bytes | None = None) -> DataFrame:
+    """Copy the loaded warehouse with tokens for passwords, tax ids and card numbers; returns the copied users.
+
+    ``key`` makes tokens equal between runs. Without one a random key is used and forgotten.
+    """
+    store, _, _ = _load(spark, raw_dir, "masked")
+    copy, _ = _fresh_store(spark, "masked-copy")
+    exports.copy_masked(store, copy, key or secrets.token_bytes(32))
+    return copy.read("dim_users")
+
+
 # ---------------------------------------------------------------- dates and content rules
 
 

@@ -56,12 +56,12 @@ def conform(df: DataFrame, spec: TableSpec) -> DataFrame:
     return df.select(*cols)
 
 
-def user_rows(users: DataFrame) -> DataFrame:
+def user_rows(users: DataFrame, spec: TableSpec = DIM_USERS) -> DataFrame:
     """Flatten and type user documents (one row per document, no deduplication)."""
-    flat = flatten(users.drop("_id"), lower=True)
+    flat = flatten(users, lower=True)
     for name, (p, s) in USER_MEASURES.items():
         flat = flat.withColumn(name, plain_decimal(name, p, s))
-    return conform(flat.withColumnRenamed("id", "user_id"), DIM_USERS)
+    return conform(flat.withColumnRenamed("id", "user_id"), spec)
 
 
 def star_dim_users(users: DataFrame) -> DataFrame:

@@ -119,6 +119,11 @@ DIM_USERS = TableSpec(
     "user_id",
 )
 
+# The documents that start a version of a user's profile.
+USER_VERSIONS = TableSpec(
+    "user_versions", f"{DIM_USERS.ddl}, _id STRING, version INT", None, cluster_by="user_id", sort_by=("user_id",)
+)
+
 DIM_PRODUCTS = TableSpec(
     "dim_products",
     "product_id BIGINT, title STRING, description STRING, category STRING, "

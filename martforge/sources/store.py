@@ -43,7 +43,15 @@ class TableStore:
 
     def stored(self, name: str) -> DataFrame:
         """The current rows with the ``slot`` that each is stored in, for a clustered table."""
-        return self.spark.table(self._path(self._table_behind(name)))
+        return self.table(self.table_behind(name))
+
+    def table_behind(self, name: str) -> str:
+        """The table that readers of ``name`` now see; it is never overwritten."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self._path(name)} ('stored_in')").first().value
+
+    def table(self, table: str) -> DataFrame:
+        """A table by the name that ``table_behind`` gave, even if another has taken its place since."""
+        return self.spark.table(self._path(table))
 
     def slot_of(self, key: str | Column) -> Column:
         """The slot that holds all rows of a key."""
@@ -59,9 +67,6 @@ class TableStore:
             self.spark.catalog.setCurrentDatabase(before)
 
     # ------------------------------------------------------------ writing
-    def _table_behind(self, name: str) -> str:
-        return self.spark.sql(f"SHOW TBLPROPERTIES {self._path(name)} ('stored_in')").first().value
-
     def _arranged(self, df: DataFrame, spec: TableSpec | None) -> DataFrame:
         """Rows in the order in which ``spec`` wants them stored.
 
@@ -111,7 +116,7 @@ class TableStore:
 
     def append(self, name: str, df: DataFrame, spec: TableSpec | None = None) -> None:
         """Add rows to a table; they become visible when all are written."""
-        self._arranged(df, spec).write.insertInto(self._path(self._table_behind(name)))
+        self._arranged(df, spec).write.insertInto(self._path(self.table_behind(name)))
 
     def reset(self) -> None:
         """Withdraw all tables from readers, before a rebuild from nothing."""

@@ -23,15 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from martforge.functions import parse_transaction_ts
+from martforge.functions import insert_time, parse_transaction_ts
 from martforge.plans.star import Star, build_star, sales_rows, user_rows
 from martforge.schemas import raw_schema
 from martforge.sources.collections import RawCollections
 
 
-def _epoch_ntz() -> Column:
-    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
-
 
 def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructType, max_files: int | None = None) -> DataFrame:
     """One stream over several delivery folders or files (declared schema, no inference)."""
@@ -45,12 +42,6 @@ def document_stream(spark: SparkSession, paths: Sequence[str], schema: T.StructT
     return out
 
 
-def ingest_ts(id_col: str = "_id") -> Column:
-    """Insert time encoded in the first 8 hex digits of a document id, as UTC timestamp_ntz."""
-    seconds = F.conv(F.substring(F.col(id_col), 1, 8), 16, 10).cast("long")
-    return F.timestamp_add("SECOND", seconds, _epoch_ntz())
-
-
 class StreamStopped(RuntimeError):
     """Raised by a stream that was told to stop before one of its micro-batches."""
 
@@ -140,7 +131,7 @@ def daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 def run_invalid_dates_monitor(spark: SparkSession, paths: Sequence[str], root: str) -> None:
     """Count documents and unparseable sale times per hour of arrival."""
     docs = document_stream(spark, paths, raw_schema("raw_carts"))
-    hourly = docs.groupBy(F.date_trunc("HOUR", ingest_ts()).alias("ingest_hour")).agg(
+    hourly = docs.groupBy(F.date_trunc("HOUR", insert_time("_id")).alias("ingest_hour")).agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(parse_transaction_ts("transaction_date").isNull()).alias("invalid_dates"),
     )
@@ -160,7 +151,7 @@ def run_late_carts(spark: SparkSession, paths: Sequence[str], root: str, min_del
     docs = document_stream(spark, paths, raw_schema("raw_carts"))
     ts = parse_transaction_ts("transaction_date")
     late = (
-        docs.select("_id", "id", ts.alias("transaction_ts"), ingest_ts().alias("ingest_ts"))
+        docs.select("_id", "id", ts.alias("transaction_ts"), insert_time("_id").alias("ingest_ts"))
         .withColumn(
             "lateness_s",
             F.unix_micros(F.col("ingest_ts").cast("timestamp")) - F.unix_micros(F.col("transaction_ts").cast("timestamp")),
