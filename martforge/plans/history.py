@@ -16,7 +16,10 @@ from martforge.plans.star import user_rows
 from martforge.schemas import DIM_USERS, USER_VERSIONS
 from martforge.sources.store import TableStore
 
-PROFILE = [c for c in DIM_USERS.columns if c != "user_id"]
+
+def profile_columns() -> list[str]:
+    """Everything that a version records about its user."""
+    return [c for c in DIM_USERS.columns if c != "user_id"]
 
 
 def load_user_versions(store: TableStore, users: DataFrame) -> None:
@@ -34,7 +37,7 @@ def load_user_versions(store: TableStore, users: DataFrame) -> None:
     newer = user_rows(documents, USER_VERSIONS).join(taken, "user_id", "left").where("taken is null or _id > taken").drop("taken")
 
     in_order = Window.partitionBy("user_id").orderBy("_id")
-    rows = current.unionByName(newer).withColumn("profile", F.struct(*PROFILE))
+    rows = current.unionByName(newer).withColumn("profile", F.struct(*profile_columns()))
     rows = rows.withColumn("starts", (~F.col("profile").eqNullSafe(F.lag("profile").over(in_order))).cast("int"))
     number = F.coalesce(F.first("version").over(in_order) - 1, F.lit(0)) + F.sum("starts").over(in_order)
     new = rows.withColumn("number", number.cast("int")).where("starts = 1 and version is null").withColumn("version", F.col("number"))
@@ -45,5 +48,5 @@ def user_history(store: TableStore) -> DataFrame:
     """One row per user and version: profile, ``version`` from 1, ``valid_from``, ``valid_to`` and ``is_current``."""
     versions = Window.partitionBy("user_id").orderBy("version")
     return store.read(USER_VERSIONS.name).select(
-        "user_id", *PROFILE, "version", insert_time("_id").alias("valid_from"),
+        "user_id", *profile_columns(), "version", insert_time("_id").alias("valid_from"),
         insert_time(F.lead("_id").over(versions)).alias("valid_to"), F.lead("_id").over(versions).isNull().alias("is_current"))
