@@ -1,20 +1,17 @@
-"""Seed loading: every JSON-array file of a folder becomes a raw collection.
+"""Seed loading: every JSON-array file or folder of such files becomes a raw collection.
 
-A file ``users.json`` holding ``[{...}, {...}]`` is loaded as the collection
-``users``, replacing any earlier collection of that name (published through
-``TableStore.replace``, so a rerun leaves exactly one copy). Known collection
-names are read with their declared schemas; fields a document lacks are null
+A file ``users.json`` holding ``[{...}, {...}]``, or a folder ``users`` of such files, is
+loaded as the collection ``users``, replacing any earlier collection of that name. Known
+collection names are read with their declared schemas; fields a document lacks are null
 and numbers read into text fields keep their digits.
 
-A JSON-array file cannot be split, so each file is parsed by one task; large
-seeds should be many files (or JSON Lines / Parquet, read by
-``sources.collections``).
+A JSON array cannot be split, so each file is parsed by one task; large seeds should come
+as folders of many files.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from martforge.schemas import raw_schema
@@ -28,35 +25,47 @@ class NotAJsonArray(ValueError):
     """Raised for a seed file whose content does not start with ``[``."""
 
 
-def _first_char(spark: SparkSession, path: str) -> str:
-    """The first character of a file that is not white space, however far in it stands."""
-    lines = spark.read.text(path).select(F.regexp_extract("value", r"[^\s\uFEFF]", 0).alias("c"))
-    first = lines.where("c != ''").first()
-    return first["c"] if first else ""
+#: White space and the bytes of a byte-order mark, which may come before an array.
+_SKIPPED = {0x20, 0x09, 0x0A, 0x0D, 0xEF, 0xBB, 0xBF}
+
+
+def _starts_array(fs, path) -> bool:
+    """Whether the first character of a file that is not white space opens an array."""
+    stream = fs.open(path)
+    try:
+        byte = stream.read()
+        while byte in _SKIPPED:
+            byte = stream.read()
+        return byte == ord("[")
+    finally:
+        stream.close()
 
 
 def seed_files(spark: SparkSession, folder: str) -> dict[str, str]:
-    """``{collection name: path}`` for every ``*.json`` file directly in ``folder``."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
+    """``{collection name: path}`` for every ``*.json`` file, and every folder of them, in ``folder``.
+
+    Raises ``NotAJsonArray`` for a file that holds something else.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     out = {}
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isFile() and name.endswith(".json"):
-            out[name[: -len(".json")]] = status.getPath().toString()
+    for entry in fs.listStatus(root):
+        path = entry.getPath()
+        files = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().endswith(".json")]
+        for file in files:
+            if not _starts_array(fs, file):
+                raise NotAJsonArray(f"{file} is not a JSON array")
+        if files:
+            out[path.getName().removesuffix(".json")] = path.toString()
     return dict(sorted(out.items()))
 
 
 def ingest_json_arrays(spark: SparkSession, folder: str, store: TableStore) -> list[str]:
-    """Load every JSON-array file of ``folder`` into ``store``; returns the collections loaded."""
+    """Load every seed of ``folder`` into ``store``; returns the collections loaded."""
     files = seed_files(spark, folder)
-    for name, path in files.items():
-        if _first_char(spark, path) != "[":
-            raise NotAJsonArray(f"{path} is not a JSON array")
     frames = {}
     for name, path in files.items():
-        reader = spark.read.option("multiLine", True).option("mode", "FAILFAST")
+        reader = spark.read.option("pathGlobFilter", "*.json").option("multiLine", True).option("mode", "FAILFAST")
         declared = SEED_SCHEMAS.get(name)
         if declared:
             reader = reader.schema(raw_schema(declared))
