@@ -157,6 +157,11 @@ def orphan_facts_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     return quality.orphan_facts_report(_raw(spark, raw_dir))
 
 
+def revenue_gap_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Why header revenue and item revenue differ, per month."""
+    return quality.revenue_gap_monthly(_raw(spark, raw_dir))
+
+
 def raw_collection_counts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Documents per raw collection, read with the declared schemas."""
     return quality.raw_collection_counts(_raw(spark, raw_dir))
@@ -413,6 +418,11 @@ def product_recommendations(spark: SparkSession, raw_dir: str) -> DataFrame:
     return learning.product_recommendations(_star(spark, raw_dir))
 
 
+def repeat_purchase_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Held-out buyers with the probability that they buy again within 90 days."""
+    return learning.repeat_purchase_model(_star(spark, raw_dir))
+
+
 def customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Buyer segments from recency, frequency and spend."""
     return learning.customer_segments(_star(spark, raw_dir))

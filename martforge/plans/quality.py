@@ -12,9 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martforge.functions import parse_transaction_ts, strip_white_space
+from martforge.functions import money, month_label, parse_transaction_ts, round_to_cents, strip_white_space
 from martforge.functions.numbers import is_plain_decimal
-from martforge.operators.relational import drop_known
+from martforge.operators.relational import drop_known, keep_known
 from martforge.plans.star import STAR_BRAND_PLACEHOLDER, USER_MEASURES, first_carts, item_rows, sales_rows
 from martforge.plans.star import star_dim_products, star_dim_users
 from martforge.sources.collections import RawCollections
@@ -254,6 +254,26 @@ def raw_collection_counts(raw: RawCollections) -> DataFrame:
     return out
 
 
+def revenue_gap_monthly(raw: RawCollections) -> DataFrame:
+    """Why the revenue of sales headers differs from that of sold items, per month of sale.
+
+    ``header_revenue = item_revenue + no_product + unknown_product + header_gap``: lines without
+    a product, lines of products that are not stored, and what headers and lines disagree on.
+    """
+    first = first_carts(raw.carts)
+    sales = keep_known(first.where(F.col("userId").isNotNull() & F.col("ts").isNotNull()), raw.users, "userId", "id")
+    sales = sales.withColumn("year_month", month_label("ts"))
+    headers = sales.groupBy("year_month").agg(F.coalesce(F.sum(money("discountedTotal")), F.lit(0)).alias("header_revenue"))
+    lines = sales.select("year_month", F.inline("products")).groupBy("year_month", F.col("id").alias("product_id")).agg(
+        F.coalesce(F.sum(round_to_cents("discountedTotal")), F.lit(0)).alias("amount"))
+    known = raw.products.select(F.col("id").alias("product_id"), F.lit(True).alias("known")).where("product_id is not null").distinct()
+    kinds = {"item_revenue": F.col("known"), "no_product": F.col("product_id").isNull(), "unknown_product": F.col("known").isNull() & F.col("product_id").isNotNull()}
+    parts = lines.join(known, "product_id", "left").groupBy("year_month").agg(*[F.sum(F.when(kind, F.col("amount"))).alias(n) for n, kind in kinds.items()])
+    amounts = [F.coalesce(n, F.lit(0)).cast("decimal(25,2)").alias(n) for n in ("header_revenue", *kinds)]
+    gap = F.col("header_revenue") - F.col("item_revenue") - F.col("no_product") - F.col("unknown_product")
+    return headers.join(parts, "year_month", "left").select("year_month", *amounts).withColumn("header_gap", gap.cast("decimal(25,2)")).orderBy("year_month")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 RAW_KEY_VIOLATIONS_SQL = """
