@@ -29,7 +29,8 @@ from martforge.llm.tables import read_table
 WINDOW = 1024
 #: Tokens that a task holds at once.
 BLOCK_TOKENS = 4_000_000
-#: A window of a block with more than this share free is packed again with the next block.
+#: A window of a block with more than this share free is packed again with the next block,
+#: unless such windows fill more than half a block.
 LOOSE = 0.01
 
 #: How byte-level BPE splits text before merging.
@@ -109,6 +110,17 @@ def best_fit_decreasing(sizes: list[int], window: int) -> list[list[int]]:
     return packed
 
 
+def windows_to_reopen(filled: list[int], window: int, most_tokens: int) -> set[int]:
+    """The windows that are worth packing again: those with room, emptiest first, up to ``most_tokens`` in all."""
+    chosen, held = set(), 0
+    for at in sorted(range(len(filled)), key=filled.__getitem__):
+        held += filled[at]
+        if filled[at] >= (1 - LOOSE) * window or held > most_tokens:
+            break
+        chosen.add(at)
+    return chosen
+
+
 def _pack(path: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = load_encoding(path)
@@ -119,9 +131,10 @@ def _pack(path: str, window: int, end_id: int) -> Callable[[Iterator[pa.RecordBa
         def flush(last: bool) -> Iterator[pa.RecordBatch]:
             nonlocal next_id, pieces, held
             rows, loose = [], []
-            for items in best_fit_decreasing([len(p[2]) for p in pieces], window):
-                filled = sum(len(pieces[i][2]) for i in items)
-                if not last and filled < (1 - LOOSE) * window:
+            packed = best_fit_decreasing([len(p[2]) for p in pieces], window)
+            reopened = windows_to_reopen([sum(len(pieces[i][2]) for i in items) for items in packed], window, 0 if last else BLOCK_TOKENS // 2)
+            for at, items in enumerate(packed):
+                if at in reopened:
                     loose += [pieces[i] for i in items]
                     continue
                 offset = 0

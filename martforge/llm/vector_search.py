@@ -91,13 +91,20 @@ def scan_tile(asked: np.ndarray, offered: np.ndarray, k: int) -> tuple[np.ndarra
     return q, v
 
 
+def _once(rows: pa.Table, key: str) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids of a tile and their vectors; extreme values are scaled so that squares stay in range."""
+    ids, first = np.unique(rows[key].to_numpy(), return_index=True)
+    vectors = _matrix(rows["vector"]).astype(np.float64)[first]
+    largest = np.abs(vectors).max(axis=1, keepdims=True)
+    return ids, vectors / np.where((largest > 1e-100) & (largest < 1e100), 1.0, largest)
+
+
 def _nearest(k: int, rotation: np.ndarray):
     def nearest(queries: pa.Table, vectors: pa.Table) -> pa.Table:
         empty = np.empty(0, np.int64)
         found = [empty, empty, empty.astype(float)]
         if len(queries) and len(vectors):
-            query_ids, ids = queries["query_id"].to_numpy(), vectors["vec_id"].to_numpy()
-            asked, offered = (_matrix(t["vector"]).astype(np.float64) for t in (queries, vectors))
+            (query_ids, asked), (ids, offered) = _once(queries, "query_id"), _once(vectors, "vec_id")
             q, v = scan_tile(_unit(asked) @ rotation, _unit(offered) @ rotation, k + 1)  # one more: the query itself may be among them
             other = query_ids[q] != ids[v]
             q, v = q[other], v[other]
@@ -119,7 +126,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     never its own neighbour. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and
     ``score``, ties by smaller ``vec_id``; a query gets fewer rows only if there are
     fewer candidates. Vectors take no part if they are null, empty, all zero, hold a null
-    or non-finite value, or differ in length from most others.
+    or non-finite value, or differ in length from most others. Rows that repeat a
+    ``vec_id`` count once.
     """
     spark, work = vectors.sparkSession, Workspace(vectors.sparkSession, "vector-search")
     tables = [t.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector")).where("vec_id is not null").where(_USABLE) for t in (vectors, queries)]
@@ -170,7 +178,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     offered = tiled(listed, "vector_tile", "query_tile", "vec_id").groupBy(*keys)
     found = asked.cogroup(offered).applyInArrow(_nearest(k, rotation), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    found = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
