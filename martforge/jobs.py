@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.functions import date_key, parse_transaction_ts
-from martforge.plans import baskets, content_rule, exports, history, learning, quality, report_refresh, reports, snowflake, star, warehouse
+from martforge.plans import (
+    baskets, content_rule, deliveries, demand, erasure, exports, history, learning, quality, report_refresh, reports, snowflake, sql_reports,
+    star, warehouse,
+)
 from martforge.schemas import STAR_SPECS
-from martforge.session import run_folder, use_utc
-from martforge.sources.collections import read_clean, read_collection, read_raw, read_updates
+from martforge.session import run_folder, scratch_folder, use_utc
+from martforge.sources.collections import RawCollections, read_clean, read_collection, read_raw, read_updates
 from martforge.sources.store import TableStore
 from martforge.streaming import documents as streams
 
@@ -373,6 +376,44 @@ def masked_warehouse_copy(spark: SparkSession, raw_dir: str, key: bytes | None =
     return copy.read("dim_users")
 
 
+def delivery_withdrawal(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Load the base delivery, new carts and new users one after the other, then withdraw the carts."""
+    store, _, _ = _load(spark, raw_dir, "star-withdrawal")
+    deliveries.log_deliveries(store)
+    new = read_updates(spark, raw_dir)
+    carts = deliveries.load_delivery(store, RawCollections(new.users.limit(0), new.products, new.carts))
+    deliveries.load_delivery(store, RawCollections(new.users, new.products, new.carts.limit(0)))
+    return deliveries.withdraw_delivery(store, carts)
+
+
+def user_erasure(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Erase the users named in the second delivery, load the base delivery again, and return all users."""
+    raw = _raw(spark, raw_dir)
+    store, _ = _fresh_store(spark, "user-erasure")
+    with scratch_folder(spark, "user-erasure-work") as scratch:
+        warehouse.load_star(spark, store, raw, f"{scratch}/1")
+        erasure.erase_users(store, read_updates(spark, raw_dir).users.select(F.col("id").alias("user_id")))
+        warehouse.load_star(spark, store, raw, f"{scratch}/2")
+    return store.read("dim_users")
+
+
+def sql_report_file(spark: SparkSession, raw_dir: str, path: str | None = None) -> DataFrame:
+    """Run a file of SQL reports over the loaded warehouse; returns each result's labels and revenues.
+
+    Without ``path`` the standard reports run. Every report of the file needs a label and a
+    revenue as its first two columns.
+    """
+    store, _, _ = _load(spark, raw_dir, "sql-reports")
+    with open(path or sql_reports.STANDARD_REPORTS, encoding="utf-8") as file:
+        return sql_reports.labelled_revenue(store, sql_reports.run_reports(store, file.read()))
+
+
+def product_demand_forecast(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Units that each product sold in the last 28 days, beside their forecast; stores that for the next 28."""
+    store, _, _ = _load(spark, raw_dir, "demand")
+    return demand.forecast_demand(store)
+
+
 # ---------------------------------------------------------------- dates and content rules
 
 

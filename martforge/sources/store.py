@@ -26,6 +26,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str, slots: int = 16):
         self.spark = spark
         self.slots = slots
+        self._written: set[str] = set()
         self.database = "_".join(re.findall(r"\w+", root)[-3:]).lower()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{root}'")
 
@@ -90,6 +91,7 @@ class TableStore:
             written[name] = self._path(f"{name}_{uuid.uuid4().hex[:8]}")
             writer = self._arranged(df, spec).write.format("parquet")
             (writer.partitionBy("slot") if spec is not None and spec.cluster_by else writer).saveAsTable(written[name])
+            self._written.add(written[name])
         return written
 
     def publish(self, written: dict[str, str]) -> None:
@@ -104,6 +106,18 @@ class TableStore:
         for table in written.values():
             self.spark.sql(f"DROP TABLE {table}")
 
+    def drop_versions(self, name: str, used: set[str]) -> list[str]:
+        """Drop the tables written for ``name``, with their files, except those in ``used``.
+
+        Tables that another ``TableStore`` wrote stay; their names are returned.
+        """
+        tables = [r.tableName for r in self.spark.sql(f"SHOW TABLES IN {self.database}").collect()]
+        versions = [t for t in tables if re.fullmatch(rf"{name}_[0-9a-f]{{8}}", t) and t not in used]
+        for table in versions:
+            if self._path(table) in self._written:
+                self.spark.sql(f"DROP TABLE {self._path(table)}")
+        return [t for t in versions if self._path(t) not in self._written]
+
     def replace(self, tables: dict[str, DataFrame], specs: dict[str, TableSpec] | None = None) -> None:
         """Write new tables, then switch to all of them."""
         self.publish(self.write(tables, specs))

@@ -1,15 +1,17 @@
 """What later deliveries do to stored warehouses: upserts, content loads, reports, histories and exports."""
 
+import glob
 import hashlib
 import hmac
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from martforge.plans import content_rule, exports, history, report_refresh, warehouse
+from martforge.plans import content_rule, deliveries, erasure, exports, history, report_refresh, warehouse
 from martforge.session import run_folder
-from martforge.sources.collections import read_raw, read_updates
+from martforge.sources.collections import RawCollections, read_raw, read_updates
 from martforge.sources.store import TableStore
 from tests.conftest import GOLDEN_PRODUCTS, _line, write_collections
 
@@ -21,6 +23,7 @@ def new_store(spark, purpose: str) -> tuple[TableStore, str]:
 
 # A made-up second delivery: user 2 moves to another state, user 4 is new; cart 101 comes again
 # with a bad date and other lines, cart 102 with another total, cart 200 is new and repeats a line.
+# The last cart belongs to nobody known and lengthens the calendar by 29 days.
 LATER_USERS = [
     {"id": 2, "firstName": "U2", "gender": "male", "age": 40, "address": {"city": "Recife", "state": "Pernambuco"}},
     {"id": 4, "firstName": "U4", "address": {"city": "Natal", "state": None}},
@@ -30,6 +33,7 @@ LATER_CARTS = [
     {"id": 102, "userId": 3, "total": 70, "discountedTotal": 58.5, "transaction_date": "2026-01-02", "products": []},
     {"id": 200, "userId": 4, "total": 25, "discountedTotal": 20, "transaction_date": "28/12/2025", "products": [_line(14, 1, 25, 25, 20, 20)]},
     {"id": 201, "userId": 77, "total": 1, "discountedTotal": 1, "transaction_date": "28/12/2025", "products": [_line(14, 1, 1, 1, 0, 1)]},
+    {"id": 202, "userId": 78, "total": 1, "discountedTotal": 1, "transaction_date": "2026-02-01", "products": []},
 ]
 
 
@@ -135,3 +139,67 @@ def test_masked_copy(spark, golden_raw):
         assert r.password == hmac.new(b"key", f"password:{made_up[r.user_id]}".encode(), hashlib.sha256).hexdigest()
         assert r.cpf is None
     assert copy.read("fact_sales").count() == 4
+
+
+def stored_rows(store: TableStore) -> dict[str, list[str]]:
+    return {spec.name: sorted(map(str, store.read(spec.name).collect())) for spec in warehouse.STAR_TABLES}
+
+
+@pytest.mark.parametrize("withdrawn", ["carts", "users"])
+def test_a_withdrawn_delivery_never_was(spark, golden_raw, later, withdrawn):
+    """Users 2 and 4 come before the carts, so without them user 4's cart is an orphan."""
+    parts = {
+        "users": RawCollections(later.users, later.products, later.carts.limit(0)),
+        "carts": RawCollections(later.users.limit(0), later.products, later.carts),
+    }
+    store, scratch = new_store(spark, f"t-withdraw-{withdrawn}")
+    warehouse.load_star(spark, store, golden_raw, scratch)
+    deliveries.log_deliveries(store)
+    numbers = {name: deliveries.load_delivery(store, part) for name, part in parts.items()}
+    changes = {r.table_name: tuple(r[1:]) for r in deliveries.withdraw_delivery(store, numbers[withdrawn]).collect()}
+    if withdrawn == "carts":
+        assert changes == {"dim_date": (29, 0, 12), "dim_users": (0, 0, 4), "dim_products": (0, 0, 5), "fact_sales": (1, 1, 4), "fact_sales_items": (1, 1, 6)}
+    else:
+        assert changes["dim_users"] == (1, 1, 3) and changes["fact_sales"] == (1, 0, 4) and changes["dim_date"][0] == 0
+    assert all(r.violations == 0 for r in warehouse.constraint_check(store).collect())
+
+    never, scratch = new_store(spark, f"t-never-{withdrawn}")
+    warehouse.load_star(spark, never, golden_raw, scratch)
+    (other,) = parts.keys() - {withdrawn}
+    warehouse.upsert_star(spark, never, warehouse.upsert_incoming(never, parts[other]))
+    assert stored_rows(store) == stored_rows(never)
+    assert all(r[1] == r[2] == 0 for r in deliveries.withdraw_delivery(store, numbers[withdrawn]).collect())
+    assert stored_rows(store) == stored_rows(never)
+
+
+def test_erased_users_are_in_no_file(spark, golden_raw, later):
+    root = run_folder(spark, "t-erase")
+    store, scratch = TableStore(spark, f"{root}/wh"), run_folder(spark, "t-erase-scratch")
+    warehouse.load_star(spark, store, golden_raw, f"{scratch}/1")
+    deliveries.log_deliveries(store)
+    number = deliveries.load_delivery(store, later)
+    before = stored_rows(store)
+    demands = spark.createDataFrame([(2,), (2,), (None,), (99,)], "user_id long")
+    for _ in range(2):
+        assert erasure.erase_users(store, demands) == []
+        warehouse.load_star(spark, store, golden_raw, run_folder(spark, "t-erase-scratch"))
+        users = {r.user_id: r.asDict() for r in store.read("dim_users").collect()}
+        assert set(users) == {1, 2, 3, 4} and {c for c, v in users[2].items() if v is not None} == {"user_id"}
+        assert users[1]["firstname"] == "U1"
+        after = stored_rows(store)
+        assert all(after[n] == before[n] for n in before if n != "dim_users")
+        files = glob.glob(f"{root.removeprefix('file:')}/wh/**/*.parquet", recursive=True)
+        names = {v for f in files for t in [pq.ParquetFile(f).read()] if "firstname" in t.column_names for v in t["firstname"].to_pylist()}
+        assert names == {"U1", "U3", "U4", None}
+    deliveries.withdraw_delivery(store, number)
+    assert store.read("dim_users").where("user_id = 2 and firstname is null").count() == 1
+
+
+def test_erasure_names_tables_that_another_run_wrote(spark, golden_raw):
+    store, scratch = new_store(spark, "t-erase-later")
+    warehouse.load_star(spark, store, golden_raw, scratch)
+    written = store.table_behind("dim_users")
+    reopened = TableStore(spark, spark.sql(f"DESCRIBE DATABASE {store.database}").where("info_name = 'Location'").first()[1])
+    assert reopened.database == store.database
+    assert erasure.erase_users(reopened, spark.createDataFrame([(1,)], "user_id long")) == [written]
+    assert reopened.table(written).where("firstname = 'U1'").count() == 1
