@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from martforge.llm.components import connected_components
 from martforge.llm.decontamination import find_passages
-from martforge.llm.fuzzy_lines import deduplicate_lines, nearly_equal
+from martforge.llm.fuzzy_lines import _linked_groups, deduplicate_lines, nearly_equal
 from martforge.llm.licenses import scan_licenses
 from martforge.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from martforge.llm.packing import best_fit_decreasing, default_rank_file, pack_documents
@@ -122,6 +122,17 @@ def test_fuzzy_lines_built_on_a_template(spark):
     assert not removed & set(range(5000)) and len(removed) >= 0.97 * 500
 
 
+def test_connected_lines_are_not_compared_again(spark):
+    line, other = " ".join(sentence(13, 40)), " ".join(sentence(14, 40))
+    texts = [(i, f"{line} {i}") for i in range(20)] + [(i, f"{other} {i}") for i in range(20, 25)]
+    pairs = [(a, b, 32 - (b - a)) for a in range(25) for b in range(a + 1, 25)]
+    work = Workspace(spark, "test")
+    groups = _linked_groups(
+        spark.createDataFrame(pairs, "line_a long, line_b long, agreed long"), spark.createDataFrame(texts, "line long, plain string"), 0.9, work)
+    assert {(r.node, r.component) for r in groups.collect()} == {(i, 0 if i < 20 else 20) for i in range(25)}
+    assert spark.read.parquet(f"{work.folder}/*-links").count() < 25  # of 200 pairs that are similar enough
+
+
 def test_long_lines_with_shifted_text(spark):
     text, more = " ".join(sentence(10, 2500))[:10_000], " ".join(sentence(11, 100))
     cases = [
