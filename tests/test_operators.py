@@ -2,9 +2,10 @@
 
 import pytest
 
-from martforge.operators.dedup import first_copy, latest_copy
+from martforge.operators.dedup import first_copy, first_copy_in_place, latest_copy
 from martforge.operators.flatten import flatten, stringify_nested
 from martforge.operators.relational import count_ranked_before, dense_number, running_sum_by_value, surrogate_first_seen
+from martforge.plans import star
 from martforge.session import run_folder
 from martforge.sources.store import TableStore
 
@@ -71,3 +72,21 @@ def test_store_publish_reset_and_sql(spark):
     assert store.read("t2").count() == 2 and not spark.catalog.tableExists(unwanted["t2"])
     store.reset()
     assert store.tables() == []
+
+
+@pytest.mark.parametrize("tie", [False, True])
+def test_first_copy_in_place_shuffles_documents_only_for_ties(spark, tie):
+    rows = [("a3", 1, "late"), ("a1", 1, "first"), ("a2", 2, "only"), ("a4", None, "no id"), ("a5", 3, "x"), ("a6", 3, "y")]
+    documents = spark.createDataFrame(rows + [("a1", 1, "first")] * tie, "_id string, id long, body string")
+    found = first_copy_in_place(documents, documents, run_folder(spark, "first-copies"))
+    assert sorted(found.collect()) == sorted(first_copy(documents).collect()) == [("a1", 1, "first"), ("a2", 2, "only"), ("a5", 3, "x")]
+    assert ("Exchange hashpartitioning" in found._jdf.queryExecution().executedPlan().toString()) == tie
+
+
+def test_stored_carts_give_the_same_items(spark):
+    line = "array<struct<id:long,quantity:long,price:double,total:double,discountPercentage:double,discountedTotal:double>>"
+    lines = [[(7, 1, 2.005, 2.0, 1.5, 1.9), (8, None, None, None, None, None)], [(7, 2, 1.0, 2.0, 0.0, 2.0), (7, 1, 2.01, 2.01, 1.0, 2.0), (None, 1, 1.0, 1.0, 0.0, 1.0)],
+             [], None, [(None, 1, 1.0, 1.0, 0.0, 1.0), (9, 3, 1.0, 3.0, 0.0, 3.0)]]
+    carts = spark.createDataFrame([(i, 5, x) for i, x in enumerate(lines)], f"id long, userId long, products {line}")
+    expected = sorted(star.item_rows(carts).collect())
+    assert sorted(star.stored_item_rows(carts).collect()) == expected and len(expected) == 4
