@@ -2,15 +2,13 @@
 
 Every document is the set of its 5-word shingles and gets a signature of 96
 MinHash values. The signatures are sorted in 24 orders, each of which starts with
-other values. Documents that stand next to each other and share at least three
-leading values are candidates. Where many documents resemble each other, the
-neighbours in a sorted order share longer prefixes, so the depth adapts to each
-region and no region is compared pair by pair.
+other values. Documents that share the three leading values of an order are
+compared by four bits of every value.
 
-In a region of many edited copies of one text, two copies may differ by more than
-the limit although both are close to the original. From each document the search
-therefore also climbs to the most central document around it, step by step, and
-takes that one as a further candidate.
+Few documents that share them are compared pair by pair. Of many, some hundred
+neighbours at a time are, and the strongest pairs that connect them are candidates.
+Two edited copies of one text may differ by more than the limit although both are
+close to the original, so the most central documents meet all that follow.
 
 Candidates are confirmed on the full shingle sets, and confirmed links are merged
 into groups.
@@ -19,6 +17,7 @@ into groups.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -34,12 +33,14 @@ VALUES = 96
 ORDERS = 24
 #: Signature values in a sort key, and how many of them neighbours must share.
 DEPTH, SHARED = 8, 3
-#: Neighbours that are compared after each document of a sorted order.
-REACH = 3
+#: Documents with equal leading values that are compared pair by pair.
+FEW = 8
+#: Beyond that, how many are compared at once, and how many central ones are compared with the next.
+CROWD, CENTRAL = 512, 64
+#: Further candidates of a document there whose strongest link may turn out to be below the limit.
+FURTHER = 6
 #: How far below the limit an estimated similarity may lie (over three standard errors).
 SLACK = 0.15
-#: A document with this many candidates lies in a dense region.
-DENSE = 12
 
 _SEEDS = mix(np.arange(1, 2 * VALUES + 1, dtype=np.uint64))
 _COLUMNS = (np.arange(ORDERS)[:, None] * (VALUES // ORDERS) + np.arange(DEPTH)) % VALUES
@@ -90,32 +91,97 @@ def _sort_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One sort key for each document and order: the order's number and its leading values."""
     for batch in batches:
         signatures = _matrix(batch["signature"], np.uint16, VALUES)
+        bits = ((signatures[:, ::2] & 15) << 4 | signatures[:, 1::2] & 15).astype(np.uint8)
+        bits = pa.array([b.tobytes() for b in bits], pa.binary())
         for order, columns in enumerate(_COLUMNS):
             leading = np.ascontiguousarray(signatures[:, columns].astype(">u2")).view(np.uint8).reshape(-1, 2 * DEPTH)
             keys = np.concatenate([np.full((len(leading), 1), order, np.uint8), leading], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in keys], pa.binary()), batch["doc_id"]], ["key", "doc_id"])
+            yield pa.RecordBatch.from_arrays([pa.array([k.tobytes() for k in keys], pa.binary()), batch["doc_id"], bits], ["key", "doc_id", "bits"])
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of close rows of a sorted order that share their leading values."""
-    width = 1 + 2 * SHARED
-    keys, ids = np.empty((0, width), np.uint8), np.empty(0, np.int64)
-    for batch in batches:
-        keys = np.concatenate([keys, _matrix(batch["key"], np.uint8, 1 + 2 * DEPTH)[:, :width]])
-        ids = np.concatenate([ids, batch["doc_id"].to_numpy(zero_copy_only=False)])
-        fresh = len(ids) - len(batch)
-        for gap in range(1, min(REACH, len(ids) - 1) + 1):
-            at = np.arange(max(0, fresh - gap), len(ids) - gap)
-            at = at[(keys[at] == keys[at + gap]).all(axis=1)]
-            a, b = ids[at], ids[at + gap]
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
-        keys, ids = keys[-REACH:], ids[-REACH:]
-
-
-def _estimates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        same = _matrix(batch["signature_a"], np.uint16, VALUES) == _matrix(batch["signature_b"], np.uint16, VALUES)
-        yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], pa.array(same.mean(axis=1))], ["a", "b", "estimate"])
+def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many values two signatures agree, as far as four bits of each tell."""
+    differing = np.zeros(np.broadcast_shapes(a.shape[:-1], b.shape[:-1]), np.uint8)
+    for i in range(a.shape[-1]):
+        x = a[..., i] ^ b[..., i]
+        x |= x >> np.uint64(1)
+        x |= x >> np.uint64(2)
+        differing += np.bitwise_count(x & np.uint64(0x1111111111111111))
+    return VALUES - differing
+
+
+def _strongest_links(agreed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of greatest agreement that connect all rows of a square table."""
+    best, nearest = agreed[0].astype(np.int16), np.zeros(len(agreed), np.int64)
+    waiting = np.ones(len(agreed), bool)
+    waiting[0], best[0] = False, -1
+    for _ in range(len(agreed) - 1):
+        row = int(best.argmax())
+        waiting[row], best[row] = False, -1
+        closer = waiting & (agreed[row] > best)
+        best[closer], nearest[closer] = agreed[row][closer], row
+    return np.arange(1, len(agreed)), nearest[1:]
+
+
+def _crowd_pairs(bits: np.ndarray, certain: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs that connect many documents, and the most central documents.
+
+    Documents without a link of ``certain`` agreement get several candidates.
+    """
+    central, first, second = np.empty(0, np.int64), [], []
+    for at in range(0, len(bits), CROWD):
+        rows = np.concatenate([central, np.arange(at, min(at + CROWD, len(bits)))])
+        agreed = _agreement(bits[rows, None], bits[None, rows])
+        a, b = _strongest_links(agreed)
+        first.append(rows[a])
+        second.append(rows[b])
+        others = agreed - np.diag(np.diag(agreed))
+        doubtful = np.flatnonzero(others.max(axis=1) < certain)
+        strongest = np.argsort(others[doubtful], axis=1)[:, -FURTHER:]
+        first.append(np.repeat(rows[doubtful], strongest.shape[1]))
+        second.append(rows[strongest.ravel()])
+        central = rows[np.argsort(-agreed.sum(axis=1, dtype=np.int64), kind="stable")[:CENTRAL]]
+    return np.concatenate(first), np.concatenate(second), central
+
+
+def _neighbours(similarity: float):
+    """Pairs of documents that share the leading values of an order and seem similar enough."""
+    # One in 16 unequal values agrees in its four bits.
+    least, certain = (VALUES * (1 + 15 * s) / 16 for s in (similarity - SLACK, min(1, similarity + SLACK)))
+
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, ids, bits = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty((0, VALUES // 16), np.uint64)
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                leading = np.ascontiguousarray(_matrix(batch["key"], np.uint8, 1 + 2 * DEPTH)[:, : 2 + 2 * SHARED]).view(">u8")[:, 0]
+                keys = np.concatenate([keys, leading.astype(np.uint64) >> np.uint64(8)])
+                ids = np.concatenate([ids, batch["doc_id"].to_numpy()])
+                bits = np.concatenate([bits, _matrix(batch["bits"], np.uint64, VALUES // 16)])
+            begins = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))[: len(keys)]
+            sizes = np.diff(np.append(begins, len(keys)))
+            kept = np.arange(begins[-1] if len(begins) else 0, len(keys))  # more of the last ones may follow
+            if batch is not None and len(kept) <= CROWD:
+                begins, sizes = begins[:-1], sizes[:-1]
+            first, second = [], []
+            few = np.repeat(sizes <= FEW, sizes)
+            for gap in range(1, FEW):
+                at = np.flatnonzero(few[: max(0, len(few) - gap)])
+                at = at[keys[at] == keys[at + gap]]
+                first.append(at)
+                second.append(at + gap)
+            for begin, size in zip(begins[sizes > FEW], sizes[sizes > FEW], strict=True):
+                a, b, central = _crowd_pairs(bits[begin : begin + size], certain)
+                first.append(begin + a)
+                second.append(begin + b)
+                if begin == kept[0]:
+                    kept = begin + np.sort(central)
+            a, b = np.concatenate(first), np.concatenate(second)
+            agreed = _agreement(bits[a], bits[b])
+            a, b, agreed = ids[a[agreed >= least]], ids[b[agreed >= least]], agreed[agreed >= least]
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b)), pa.array(agreed.astype(np.int32))], ["a", "b", "agreed"])
+            keys, ids, bits = keys[kept], ids[kept], bits[kept]
+
+    return neighbours
 
 
 def _linked(similarity: int):
@@ -136,35 +202,6 @@ def _linked(similarity: int):
     return check
 
 
-def _estimated(pairs: DataFrame, signatures: DataFrame) -> DataFrame:
-    """Add the similarity that the signatures of both documents suggest."""
-    for side in "ab":
-        pairs = pairs.join(signatures.select(F.col("doc_id").alias(side), F.col("signature").alias(f"signature_{side}")), side)
-    return pairs.mapInArrow(_estimates, "a long, b long, estimate double")
-
-
-def _central_candidates(pairs: DataFrame, work: Workspace) -> DataFrame:
-    """Pairs of each document in a dense region with the central documents above it."""
-    around = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "estimate"))
-    centre = around.groupBy("a").agg(F.avg("estimate").alias("centre"), F.count("*").alias("n")).where(F.col("n") >= DENSE)
-    centre = work.stage(centre.select("a", "centre"), "centres")
-    own = centre.select("a", F.struct("centre", (-F.col("a")).alias("b")).alias("best"))
-    best = (
-        around.join(centre.select(F.col("a").alias("b"), "centre"), "b")
-        .select("a", F.struct("centre", (-F.col("b")).alias("b")).alias("best"))
-        .unionByName(own)
-        .groupBy("a")
-        .agg(F.max("best").alias("best"))
-    )
-    step = work.stage(best.select("a", (-F.col("best.b")).alias("b")), "climbs")
-    found, at = step, step
-    for _ in range(3):
-        at = at.join(step.select(F.col("a").alias("b"), F.col("b").alias("next")), "b", "left")
-        at = at.select("a", F.coalesce("next", "b").alias("b"))
-        found = found.unionByName(at)
-    return found.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-
-
 def _confirm(pairs: DataFrame, texts: DataFrame, similarity: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     for side in "ab":
@@ -193,20 +230,19 @@ def near_duplicate_groups(documents: DataFrame, similarity: int = 75) -> DataFra
     wanted = firsts.where("first_id is not null").select(F.col("first_id").alias("doc_id"))
     signatures = work.stage(signed.select("doc_id", "signature").join(wanted, "doc_id").dropDuplicates(["doc_id"]), "distinct-signatures")
 
-    ordered = signatures.mapInArrow(_sort_keys, "key binary, doc_id long").repartitionByRange("key").sortWithinPartitions("key", "doc_id")
-    pairs = ordered.mapInArrow(_neighbours, "a long, b long").where("a != b").distinct()
-    pairs = work.stage(_estimated(pairs, signatures).where("estimate >= 0.3"), "neighbours")
-    central = _estimated(_central_candidates(pairs, work), signatures)
-    near = similarity / 100 - SLACK
-    candidates = work.stage(pairs.unionByName(central).where(F.col("estimate") >= near).distinct(), "candidates")
+    # Equal keys come in another sequence in each order, so each document meets others there.
+    ordered = signatures.mapInArrow(_sort_keys, "key binary, doc_id long, bits binary").withColumn("turn", F.xxhash64("key", "doc_id"))
+    ordered = ordered.repartitionByRange("key", "turn").sortWithinPartitions("key", "turn").drop("turn")
+    pairs = ordered.mapInArrow(_neighbours(similarity / 100), "a long, b long, agreed int")
+    candidates = work.stage(pairs.where("a != b").distinct(), "candidates")
 
     involved = candidates.select(F.col("a").alias("doc_id")).unionByName(candidates.select(F.col("b").alias("doc_id"))).distinct()
     involved = sent_if_small(work.stage(involved, "involved"))
     texts = work.stage(documents.join(involved, "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
 
     # Most documents of a group are joined by their most similar candidate; only pairs between groups are left to check.
-    sides = candidates.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"), "estimate")
-    nearest = sides.groupBy("doc_id").agg(F.max_by(F.struct("a", "b"), F.struct("estimate", -F.col("a"), -F.col("b"))).alias("p"))
+    sides = candidates.select("a", "b", F.explode(F.array("a", "b")).alias("doc_id"), "agreed")
+    nearest = sides.groupBy("doc_id").agg(F.max_by(F.struct("a", "b"), F.struct("agreed", -F.col("a"), -F.col("b"))).alias("p"))
     links = work.stage(_confirm(nearest.select("p.a", "p.b").distinct(), texts, similarity), "links")
     groups = work.stage(connected_components(links, work), "groups")
     rest = candidates.select("a", "b")

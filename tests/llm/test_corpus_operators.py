@@ -72,6 +72,26 @@ def test_near_duplicates(spark, texts):
     assert near_duplicate_groups(documents.limit(0)).count() == 0
 
 
+def test_near_duplicates_within_a_large_group(spark):
+    """Copies made up from one text, each with other words replaced; many are similar enough to few others only."""
+    r, n, words = np.random.default_rng(3), 1500, 200
+    texts, whole = [], np.ones((n, words - 4), np.int64)
+    for i in range(n):
+        places = r.choice(words, r.integers(3, 10), replace=False)
+        texts.append((i, " ".join(f"new{i}x{at}" if at in places else f"word{at}" for at in range(words))))
+        for at in places:
+            whole[i, max(0, at - 4) : at + 1] = 0
+    both = whole @ whole.T
+    linked = (100 * both >= 75 * (2 * (words - 4) - both)) | np.eye(n, dtype=bool)
+    expected = np.arange(n)
+    while (lower := np.where(linked, expected, n).min(axis=1)).tolist() != expected.tolist():
+        expected = lower
+    rows = near_duplicate_groups(spark.createDataFrame(texts, SCHEMA)).collect()
+    found = np.array([r.component_id for r in sorted(rows)])
+    assert (found >= expected).all(), "only similar documents are grouped"
+    assert (found != expected).sum() <= 0.02 * n
+
+
 def test_repeated_passages(spark, texts):
     rows = {r.doc_id: r for r in remove_repeated_passages(spark.createDataFrame(texts + [texts[8]], SCHEMA)).collect()}
     seen, removed = set(), {}
