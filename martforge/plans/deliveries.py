@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from martforge.operators.dedup import first_by
 from martforge.plans.star import Star, calendar, conform, star_dim_date
-from martforge.plans.warehouse import upsert_incoming, upsert_star
+from martforge.plans.warehouse import delivered_rows, upsert_star
 from martforge.schemas import STAR_SPECS, TableSpec
 from martforge.sources.collections import RawCollections
 from martforge.sources.store import TableStore
@@ -40,7 +40,7 @@ def load_delivery(store: TableStore, documents: RawCollections) -> int:
     """Let a delivery replace and add rows by key, and return its number in the log."""
     log = store.read(LOG).collect()
     number = max(r["delivery"] for r in log) + 1
-    incoming = upsert_incoming(store, documents)
+    incoming = delivered_rows(store, documents)
     rows = {**incoming.tables(), "dim_date": star_dim_date(documents.carts)}
     written = store.write({f"delivered_{name}": conform(df, STAR_SPECS[name]) for name, df in rows.items()})
     brought = {name: store.spark.table(written[f"delivered_{name}"]) for name in STAR_SPECS}

@@ -56,6 +56,14 @@ def test_items_of_a_cart_sent_again_with_a_bad_date_are_corrected(spark, golden_
     assert all(r.violations == 0 for r in warehouse.constraint_check(store).collect())
 
 
+def test_an_upsert_reads_its_delivery_once(spark, golden_raw, later):
+    store, scratch = new_store(spark, "t-read-once")
+    warehouse.load_star(spark, store, golden_raw, scratch)
+    incoming = warehouse.upsert_incoming(store, later)
+    assert {name: rows.inputFiles() for name, rows in incoming.tables().items() if rows.inputFiles()} == {}
+    assert incoming.fact_sales.count() == 2
+
+
 def test_reports_follow_the_warehouse(spark, golden_raw, later):
     store, scratch = new_store(spark, "t-reports")
     warehouse.load_star(spark, store, golden_raw, scratch)
