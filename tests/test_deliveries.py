@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from martforge.plans import content_rule, deliveries, erasure, exports, history, report_refresh, warehouse
+from martforge.plans.star import build_star, first_carts
 from martforge.session import run_folder
 from martforge.sources.collections import RawCollections, read_raw, read_updates
 from martforge.sources.store import TableStore
@@ -56,6 +57,25 @@ def test_items_of_a_cart_sent_again_with_a_bad_date_are_corrected(spark, golden_
     assert all(r.violations == 0 for r in warehouse.constraint_check(store).collect())
 
 
+@pytest.fixture
+def nothing_small(spark):
+    """Joins as Spark plans them where both sides are large."""
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_loaded_facts_are_not_shuffled_to_find_their_parents(spark, golden_raw, nothing_small, tmp_path):
+    first_carts(golden_raw.carts).write.parquet(f"{tmp_path}/first")
+    loaded = build_star(golden_raw, spark.read.parquet(f"{tmp_path}/first"))
+    assert "SortMergeJoin" not in loaded.fact_sales._jdf.queryExecution().toString()
+    assert "SortMergeJoin" not in loaded.fact_sales_items._jdf.queryExecution().toString()
+    built = build_star(golden_raw)
+    for name in ("fact_sales", "fact_sales_items"):
+        assert sorted(map(str, loaded.tables()[name].collect())) == sorted(map(str, built.tables()[name].collect()))
+
+
 def test_an_upsert_reads_its_delivery_once(spark, golden_raw, later):
     store, scratch = new_store(spark, "t-read-once")
     warehouse.load_star(spark, store, golden_raw, scratch)
