@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from martforge.operators.relational import KeySet
 from martforge.plans.deliveries import LOG, rewrite_deliveries
+from martforge.plans.star import conform
 from martforge.schemas import DIM_USERS, STAR_SPECS
 from martforge.sources.store import TableStore
 
@@ -20,11 +21,10 @@ def erase_users(store: TableStore, demands: DataFrame) -> list[str]:
     of others, which still hold the data and must be dropped by hand, are returned. Profile
     histories and copies in other stores are not touched.
     """
-    asked = demands.select("user_id").where("user_id is not null").distinct().withColumn("erased", F.lit(True))
+    asked = KeySet(demands.select("user_id"))
 
     def erased(users: DataFrame) -> DataFrame:
-        kept = [F.when(F.col("erased").isNull(), F.col(c)).alias(c) for c in DIM_USERS.columns if c != "user_id"]
-        return users.join(asked, "user_id", "left").select("user_id", *kept)
+        return asked.others(users).unionByName(conform(asked.among(users.select("user_id")), DIM_USERS))
 
     store.replace({"dim_users": erased(store.read("dim_users"))}, STAR_SPECS)
     used = {store.table_behind("dim_users")}
