@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from martforge.operators.dedup import first_by
+from martforge.operators.relational import KeySet
 from martforge.plans.star import Star, calendar, conform, star_dim_date
 from martforge.plans.warehouse import delivered_rows, upsert_star
 from martforge.schemas import STAR_SPECS, TableSpec
@@ -56,27 +57,48 @@ def _calendar_over(days: list[DataFrame]) -> DataFrame:
     return calendar(every)
 
 
-def _put_together(store: TableStore, log: list[Row]) -> dict[str, DataFrame]:
-    """The five tables that the deliveries of ``log`` lead to.
+def _brought(store: TableStore, log: list[Row], name: str) -> DataFrame:
+    """The rows that the deliveries of ``log`` brought for one table, with the delivery of each."""
+    spec = STAR_SPECS[name]
+    parts = [store.table(r["stored_in"]).select(*spec.columns, F.lit(r["delivery"]).alias("delivery")) for r in log if r["table_name"] == name]
+    return reduce(DataFrame.unionByName, parts, store.spark.createDataFrame([], f"{spec.ddl}, delivery int"))
 
-    Of each key the latest row counts. A row only counts if its parents had come by then.
+
+def _touched(store: TableStore, log: list[Row], delivery: int) -> dict[str, KeySet]:
+    """Per table the ids whose rows may be others without ``delivery``: what it brought, and facts that refer to that.
+
+    Items are found by their sale.
     """
+    own = [r for r in log if r["delivery"] == delivery]
+    users = KeySet(_brought(store, own, "dim_users").select("user_id"))
+    products = KeySet(_brought(store, own, "dim_products").select("product_id"))
+    sales = [_brought(store, own, name) for name in ("fact_sales", "fact_sales_items")]
+    if users.size:
+        sales += [users.among(_brought(store, log, name)) for name in ("fact_sales", "fact_sales_items")]
+    if products.size:
+        sales.append(products.among(_brought(store, log, "fact_sales_items")))
+    touched = KeySet(reduce(DataFrame.unionByName, [rows.select("sale_id") for rows in sales]))
+    return {"dim_users": users, "dim_products": products, "fact_sales": touched, "fact_sales_items": touched}
+
 
-    def brought(name: str) -> DataFrame:
-        spec = STAR_SPECS[name]
-        parts = [store.table(r["stored_in"]).select(*spec.columns, F.lit(r["delivery"]).alias("delivery")) for r in log if r["table_name"] == name]
-        return reduce(DataFrame.unionByName, parts, store.spark.createDataFrame([], f"{spec.ddl}, delivery int"))
+def _put_together(store: TableStore, log: list[Row], touched: dict[str, KeySet]) -> dict[str, DataFrame]:
+    """The rows of the ``touched`` ids that the deliveries of ``log`` lead to.
+
+    Of each key the latest row counts. A row only counts if its parents had come by then.
+    """
 
     def with_parent(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
         since = parents.groupBy(key).agg(F.min("delivery").alias("since"))
         return rows.join(since, key).where("since <= delivery").drop("since")
 
-    users, products = brought("dim_users"), brought("dim_products")
-    sales = with_parent(brought("fact_sales"), users, "user_id")
-    items = with_parent(with_parent(brought("fact_sales_items"), sales, "sale_id"), users, "user_id")
-    rows = {"dim_users": users, "dim_products": products, "fact_sales": sales, "fact_sales_items": with_parent(items, products, "product_id")}
+    brought = {name: _brought(store, log, name) for name in touched}
+    rows = {name: ids.among(brought[name]) for name, ids in touched.items()}
+    users, products = brought["dim_users"], brought["dim_products"]
+    rows["fact_sales"] = with_parent(rows["fact_sales"], users, "user_id")
+    items = with_parent(with_parent(rows["fact_sales_items"], rows["fact_sales"], "sale_id"), users, "user_id")
+    rows["fact_sales_items"] = with_parent(items, products, "product_id")
     latest = {name: first_by(df, [STAR_SPECS[name].primary_key], [F.col("delivery").desc()]) for name, df in rows.items()}
-    return {"dim_date": _calendar_over([brought("dim_date")])} | {n: df.select(*STAR_SPECS[n].columns) for n, df in latest.items()}
+    return {n: df.select(*STAR_SPECS[n].columns) for n, df in latest.items()}
 
 
 def _changes(old: DataFrame, new: DataFrame, spec: TableSpec) -> Row:
@@ -91,16 +113,28 @@ def withdraw_delivery(store: TableStore, delivery: int) -> DataFrame:
     """Bring the warehouse to where it would be if ``delivery`` had never come.
 
     Rows that only it brought go, rows that it replaced are as before, later deliveries stay.
+    Only rows that the delivery touched are put together again, and tables without such rows stay as they are.
     All tables are written before readers see the first. Returns per table the keys removed, the
     rows restored and the rows stored. Withdrawing a delivery again changes nothing.
     """
     withdrawn = F.col("withdrawn") | (F.col("delivery") == delivery)
     log = store.read(LOG).withColumn("withdrawn", withdrawn).collect()
     before = {name: store.table(store.table_behind(name)) for name in STAR_SPECS}
-    tables = _put_together(store, [r for r in log if not r["withdrawn"]])
+    remaining = [r for r in log if not r["withdrawn"]]
+    touched = _touched(store, log, delivery)
+    tables = {"dim_date": _calendar_over([_brought(store, remaining, "dim_date")])}
+    for name, rows in _put_together(store, remaining, touched).items():
+        if touched[name].size:
+            tables[name] = touched[name].others(before[name]).select(*rows.columns).unionByName(rows)
     store.replace({**tables, LOG: _log_table(store, log)}, STAR_SPECS)
-    rows = [(name, *_changes(before[name], store.read(name), spec), store.read(name).count()) for name, spec in STAR_SPECS.items()]
-    return store.spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_restored bigint, rows_stored bigint")
+    result = []
+    for name, spec in STAR_SPECS.items():
+        old, new = before[name], store.read(name)
+        changed = (0, 0)
+        if name in tables:
+            changed = _changes(*(touched[name].among(t) if name in touched else t for t in (old, new)), spec)
+        result.append((name, *changed, new.count()))
+    return store.spark.createDataFrame(result, "table_name string, rows_removed bigint, rows_restored bigint, rows_stored bigint")
 
 
 def rewrite_deliveries(store: TableStore, name: str, change: Callable[[DataFrame], DataFrame]) -> set[str]:

@@ -57,6 +57,19 @@ def test_items_of_a_cart_sent_again_with_a_bad_date_are_corrected(spark, golden_
     assert all(r.violations == 0 for r in warehouse.constraint_check(store).collect())
 
 
+def test_tables_without_changes_are_not_written_again(spark, golden_raw, later):
+    store, scratch = new_store(spark, "t-unchanged")
+    warehouse.load_star(spark, store, golden_raw, scratch)
+    deliveries.log_deliveries(store)
+    at_first = {name: store.table_behind(name) for name in store.tables()}
+    number = deliveries.load_delivery(store, RawCollections(later.users.limit(0), later.products, later.carts))
+    after_load = {name: store.table_behind(name) for name in at_first}
+    deliveries.withdraw_delivery(store, number)
+    for name in ("dim_users", "dim_products"):
+        assert at_first[name] == after_load[name] == store.table_behind(name)
+    assert at_first["fact_sales"] != after_load["fact_sales"] != store.table_behind("fact_sales")
+
+
 @pytest.fixture
 def nothing_small(spark):
     """Joins as Spark plans them where both sides are large."""
