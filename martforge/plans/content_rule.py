@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martforge.operators.checks import row_counts
-from martforge.operators.dedup import first_by, first_copy
-from martforge.operators.relational import keep_known
-from martforge.plans.star import calendar, conform, first_carts, item_rows, sales_rows, star_dim_products, star_dim_users
-from martforge.schemas import STAR_TABLES, TableSpec
+from martforge.operators.dedup import first_by, first_copy, first_copy_in_place
+from martforge.operators.relational import unknown_ids
+from martforge.plans.star import calendar, conform, sales_rows, star_dim_products, stored_item_rows, user_rows, with_sale_time
+from martforge.schemas import DIM_USERS, STAR_TABLES, TableSpec
 from martforge.sources.collections import RawCollections
 from martforge.sources.store import TableStore
 
@@ -30,23 +30,26 @@ def content_key(spec: TableSpec) -> F.Column:
     return F.md5(F.to_json(F.array(*[F.col(c).cast("string") for c in content])))
 
 
-def _offered(store: TableStore, name: str, raw: RawCollections, first: DataFrame) -> DataFrame:
+def _offered(store: TableStore, name: str, raw: RawCollections, first: DataFrame, scratch: str) -> DataFrame:
     """The rows of one table that a delivery offers, with the document that brought each as ``source``.
 
     Facts are offered once everything they refer to is stored.
     """
     if name == "dim_date":
         return calendar(sales_rows(first)).withColumn("source", F.lit(""))
-    if name in ("dim_users", "dim_products"):
-        documents, build, key = (raw.users, star_dim_users, "user_id") if name == "dim_users" else (raw.products, star_dim_products, "product_id")
-        return build(documents).join(first_copy(documents).select(F.col("id").alias(key), F.col("_id").alias("source")), key)
+    if name == "dim_users":
+        users = first_copy_in_place(raw.users, raw.users, f"{scratch}/repeated_users")
+        return user_rows(users, replace(DIM_USERS, ddl=f"{DIM_USERS.ddl}, _id STRING")).withColumnRenamed("_id", "source")
+    if name == "dim_products":
+        sources = first_copy(raw.products).select(F.col("id").alias("product_id"), F.col("_id").alias("source"))
+        return star_dim_products(raw.products).join(sources, "product_id")
+    strangers = unknown_ids(first.select(F.col("userId").alias("user_id")), store.read("dim_users"), "user_id")
     if name == "fact_sales":
         sales = sales_rows(first).join(first.select(F.col("id").alias("sale_id"), F.col("_id").alias("source")), "sale_id")
-        return keep_known(sales, store.read("dim_users"), "user_id")
-    items = item_rows(first)
-    for parent, key in (("dim_users", "user_id"), ("fact_sales", "sale_id"), ("dim_products", "product_id")):
-        items = keep_known(items, store.read(parent), key)
-    return items.withColumn("source", F.lit(""))
+        return strangers.others(sales)
+    missing = unknown_ids(first.select(F.col("id").alias("sale_id")), store.read("fact_sales"), "sale_id")
+    unlisted = unknown_ids(first.select(F.explode("products.id").alias("product_id")), store.read("dim_products"), "product_id")
+    return unlisted.others(missing.others(strangers.others(stored_item_rows(first)))).withColumn("source", F.lit(""))
 
 
 def load_by_content(spark: SparkSession, store: TableStore, raw: RawCollections, scratch: str) -> DataFrame:
@@ -58,12 +61,12 @@ def load_by_content(spark: SparkSession, store: TableStore, raw: RawCollections,
     ``content_stored``, ``key_stored``, ``rows_inserted`` and ``rows_stored``.
     """
     store.create(CONTENT_TABLES)
-    first_carts(raw.carts).write.parquet(f"{scratch}/first_carts")
+    with_sale_time(first_copy_in_place(raw.carts, raw.carts, f"{scratch}/repeated_carts")).write.parquet(f"{scratch}/first_carts")
     first = spark.read.parquet(f"{scratch}/first_carts")
     report = []
     for spec in CONTENT_TABLES:
         name, key = spec.name, spec.primary_key
-        offered = _offered(store, name, raw, first).withColumn("content_key", content_key(spec))
+        offered = _offered(store, name, raw, first, scratch).withColumn("content_key", content_key(spec))
         offered.write.parquet(f"{scratch}/{name}_offered")
         offered = spark.read.parquet(f"{scratch}/{name}_offered")
         order = ["source", *(c for c in ("sale_id", "product_id", key) if c in offered.columns)]

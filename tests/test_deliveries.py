@@ -89,6 +89,16 @@ def test_loaded_facts_are_not_shuffled_to_find_their_parents(spark, golden_raw,
         assert sorted(map(str, loaded.tables()[name].collect())) == sorted(map(str, built.tables()[name].collect()))
 
 
+def test_items_offered_by_content_are_not_shuffled_to_find_their_parents(spark, golden_raw, nothing_small, tmp_path):
+    first_carts(golden_raw.carts).write.parquet(f"{tmp_path}/first")
+    first, store = spark.read.parquet(f"{tmp_path}/first"), new_store(spark, "t-offered")[0]
+    built = build_star(golden_raw).tables()
+    store.replace({name: built[name] for name in ("dim_users", "dim_products", "fact_sales")})
+    offered = content_rule._offered(store, "fact_sales_items", golden_raw, first, f"{tmp_path}/scratch")
+    assert "SortMergeJoin" not in offered._jdf.queryExecution().toString()
+    assert sorted(r.item_id for r in offered.collect()) == sorted(r.item_id for r in built["fact_sales_items"].collect())
+
+
 def test_an_upsert_reads_its_delivery_once(spark, golden_raw, later):
     store, scratch = new_store(spark, "t-read-once")
     warehouse.load_star(spark, store, golden_raw, scratch)
