@@ -88,3 +88,8 @@ def test_cart_lines_are_merged_before_users_are_checked(spark, sf0001, no_broadc
     merges = [i for i, line in enumerate(lines) if "HashAggregate(keys=[sale_id#" in line]
     joins = [i for i, line in enumerate(lines) if "SortMergeJoin" in line]
     assert merges and len(joins) == 2 and max(joins) < min(merges)
+
+
+def test_content_rule_shuffles_items_not_carts(spark, sf0001):
+    plan = _plan(jobs.star_fact_items_content_dedup(spark, sf0001))
+    assert "Exchange hashpartitioning(quantity#" in plan and "Exchange hashpartitioning(id#" not in plan
