@@ -24,8 +24,9 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from martforge.functions import insert_time, parse_transaction_ts
-from martforge.plans.star import Star, build_star, sales_rows, user_rows
+from martforge.plans.star import Star, build_star, sales_rows, user_rows, with_sale_time
 from martforge.schemas import raw_schema
+from martforge.session import run_folder
 from martforge.sources.collections import RawCollections
 
 
@@ -216,6 +217,10 @@ def current_warehouse(spark: SparkSession, root: str) -> Star:
     """The five star tables as of all documents taken in so far.
 
     A sale shows once its user has arrived, an item once its product has too. A late
-    earlier copy replaces what is shown, or removes it if that copy is invalid.
+    earlier copy replaces what is shown, or removes it if that copy is invalid. The current carts
+    are written once, and the three tables made from them read them there.
     """
-    return build_star(RawCollections(*(_logged_copies(spark, f"{root}/{name}") for name in STREAMED)))
+    current = RawCollections(*(_logged_copies(spark, f"{root}/{name}") for name in STREAMED))
+    carts = run_folder(spark, "current-carts")
+    with_sale_time(current.carts).write.parquet(carts)
+    return build_star(current, spark.read.parquet(carts))

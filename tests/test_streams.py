@@ -86,3 +86,13 @@ def test_facts_wait_for_late_parents(spark, golden_raw):
     now, batch = streams.current_warehouse(spark, f"{root}/run").tables(), build_star(golden_raw).tables()
     for name in batch:
         assert sorted(map(tuple, now[name].collect())) == sorted(map(tuple, batch[name].collect())), name
+
+
+def test_facts_do_not_sort_current_carts_again(spark, golden_raw):
+    root = run_folder(spark, "t-stream5")
+    for name in streams.STREAMED:
+        docs = getattr(golden_raw, name).where("id is not null")
+        docs.select("id", F.struct(*docs.columns).alias("doc")).write.parquet(f"{root}/{name}/batch_id=0")
+    current = streams.current_warehouse(spark, root)
+    for facts in (current.unchecked_sales, current.unchecked_items):
+        assert facts.count() and "Window" not in facts._jdf.queryExecution().executedPlan().toString()
